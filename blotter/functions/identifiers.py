@@ -38,7 +38,7 @@ def canonical_uuid(c: str | Column) -> Column:
 def encode_part(c: Column) -> Column:
     """Key part as text that cannot collide: N for null, V<length>:<value> otherwise."""
     s = c.cast("string")
-    return F.when(s.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(s).cast("string"), F.lit(":"), s))
+    return F.coalesce(F.concat(F.lit("V"), F.length(s).cast("string"), F.lit(":"), s), F.lit("N"))
 
 
 def entity_id(set_name: str, *parts: Column) -> Column:

@@ -215,15 +215,20 @@ def write_graph(spark: SparkSession, graph: Graph, root: str, extra: Mapping[str
         df.write.mode("errorifexists").parquet(path)
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("set_name"), F.lit(kind).alias("kind"), "rows"
+            F.lit(name).alias("set_name"), F.lit(kind).alias("kind"), "rows", F.lit(f"{kind}/{name}").alias("path")
         )
         for name, kind, path in written
     ]
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)
-    write_manifest(summary.withColumn("path", F.concat_ws("/", "kind", "set_name")), root)
-    return spark.read.json(f"{root}/_manifest").select("set_name", "kind", F.col("rows").cast("long"))
+    # One small row per set: gathered once, then published as the manifest.
+    rows = [tuple(r) for r in summary.collect()]
+    write_manifest(spark.createDataFrame(rows, GRAPH_MANIFEST_SCHEMA), root)
+    return spark.read.schema(GRAPH_MANIFEST_SCHEMA).json(f"{root}/_manifest").select("set_name", "kind", "rows")
+
+
+GRAPH_MANIFEST_SCHEMA = "set_name string, kind string, rows long, path string"
 
 
 def missing_endpoints(edges: DataFrame, entities: DataFrame, side: str = "dst_id") -> DataFrame:
