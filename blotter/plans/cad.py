@@ -93,11 +93,15 @@ def _location_key():
     return F.upper(clean(F.concat_ws(" ", strip("LocationAddress"), clean("LocationAptNo"))))
 
 
-MAIN_PERSON = EntitySet("person", key={"xref": clean("XREF")})
-RELATED_PERSON = EntitySet("person", key={"xref": clean("related_xref")})
-CALL = EntitySet("call", key={"event_number": clean("EventNumber")},
-                 props={"call_type": clean("FinalCallType"), "channel": recode(clean("HowReceived"), CALL_CHANNELS)})
-LOCATION = EntitySet("location", key={"location": _location_key()}, props={"place": clean("PlaceName")})
+def main_person_set():
+    return EntitySet("person", key={"xref": clean("XREF")})
+def related_person_set():
+    return EntitySet("person", key={"xref": clean("related_xref")})
+def call_set():
+    return EntitySet("call", key={"event_number": clean("EventNumber")},
+                     props={"call_type": clean("FinalCallType"), "channel": recode(clean("HowReceived"), CALL_CHANNELS)})
+def location_set():
+    return EntitySet("location", key={"location": _location_key()}, props={"place": clean("PlaceName")})
 KEYS = {"person": ["xref"], "call": ["event_number"], "location": ["location"]}
 
 
@@ -106,14 +110,14 @@ def cad_graph(events: DataFrame) -> Graph:
     rows = repaired_events(events)
     return Graph(
         entities={
-            "person": build_entity_set([(rows, [MAIN_PERSON, RELATED_PERSON])]),
-            "call": build_entity_set([(rows, [CALL])]),
-            "location": build_entity_set([(rows, [LOCATION])]),
+            "person": build_entity_set([(rows, [main_person_set(), related_person_set()])]),
+            "call": build_entity_set([(rows, [call_set()])]),
+            "location": build_entity_set([(rows, [location_set()])]),
         },
         edges={
-            "appears_in": build_edge_set([(rows, [EdgeSet("appears_in", MAIN_PERSON, CALL)])]),
-            "related_to": build_edge_set([(rows, [EdgeSet("related_to", RELATED_PERSON, CALL)])]),
-            "occurred_at": build_edge_set([(rows, [EdgeSet("occurred_at", CALL, LOCATION)])]),
+            "appears_in": build_edge_set([(rows, [EdgeSet("appears_in", main_person_set(), call_set())])]),
+            "related_to": build_edge_set([(rows, [EdgeSet("related_to", related_person_set(), call_set())])]),
+            "occurred_at": build_edge_set([(rows, [EdgeSet("occurred_at", call_set(), location_set())])]),
         },
     )
 
@@ -137,3 +141,26 @@ def call_subject_graph(spark: SparkSession, base: str, store_root: str | None =
     """
     store = SnapshotStore(spark, store_root or new_run_dir(spark, "call_subject_graph"))
     return load_into_store(store, cad_graph(read_table(spark, base, EVENTS)), KEYS)
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+MOVE_BRACKET_NOTES_SQL = r"""
+SELECT EventNumber,
+       CASE WHEN contains(LocationAddress, '[') THEN regexp_replace(split_part(LocationAddress, '[', 1), '\s+$', '')
+            ELSE LocationAddress END AS address,
+       CASE WHEN contains(LocationAddress, '[') THEN
+              CASE WHEN PlaceName IS NULL OR PlaceName = ''
+                   THEN substr(LocationAddress, strpos(LocationAddress, '[') + 1)
+                   ELSE substr(LocationAddress, strpos(LocationAddress, '[') + 1) || ', ' || PlaceName END
+            ELSE PlaceName END AS place
+FROM cad_events
+"""
+
+RECODE_CHANNELS_SQL = r"""
+SELECT code,
+       CASE code WHEN '9' THEN 'E911 SYSTEM' WHEN 'A' THEN 'ALARM COMPANY' WHEN 'D' THEN 'OFFICER REQUEST'
+                 WHEN 'O' THEN 'OUTSIDE AGENCY' WHEN 'Q' THEN 'RECURRING CALL' WHEN 'S' THEN 'SERVICE CENTER / STATION HOUSE'
+                 WHEN 'T' THEN 'TELEPHONE' WHEN 'V' THEN 'VEHICLE' END AS label,
+       count(*) AS rows
+FROM (SELECT nullif(regexp_replace(HowReceived, '^\s+|\s+$', '', 'g'), '') AS code FROM cad_events) GROUP BY code
+"""

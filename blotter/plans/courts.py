@@ -77,27 +77,31 @@ def court_charge_entities(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-DEFENDANT = EntitySet("defendant", key=defendant_key(), props={"names": strip("Defendant_Name")})
-CASE = EntitySet("case", key={"case": clean("Case")})
-CHARGE = EntitySet("charge", key={"atn": clean("ATN")})
-CHARGE_DETAIL = EntitySet("charge", key={"atn": clean("ATN")},
-                          props={"plea": clean("Plea"), "disposition": clean("Dispo"), "description": clean("Description"),
-                                 "severity": clean("Severity"), "incident_date": clean("Incident_Date"),
-                                 "referral_date": clean("Referral_Date"), "status": clean("Charge_Status")})
+def defendant_set():
+    return EntitySet("defendant", key=defendant_key(), props={"names": strip("Defendant_Name")})
+def case_set():
+    return EntitySet("case", key={"case": clean("Case")})
+def charge_set():
+    return EntitySet("charge", key={"atn": clean("ATN")})
+def charge_detail_set():
+    return EntitySet("charge", key={"atn": clean("ATN")},
+                              props={"plea": clean("Plea"), "disposition": clean("Dispo"), "description": clean("Description"),
+                                     "severity": clean("Severity"), "incident_date": clean("Incident_Date"),
+                                     "referral_date": clean("Referral_Date"), "status": clean("Charge_Status")})
 
 
 def court_graph(defendants: DataFrame, charges: DataFrame) -> Graph:
     """Defendants, cases and charges with appears-in, charged-with and charge-of edges; stubs merge with details."""
     return Graph(
         entities={
-            "defendant": build_entity_set([(defendants, [DEFENDANT])]),
-            "case": build_entity_set([(defendants, [CASE])]),
-            "charge": build_entity_set([(defendants, [CHARGE]), (charges, [CHARGE_DETAIL])]),
+            "defendant": build_entity_set([(defendants, [defendant_set()])]),
+            "case": build_entity_set([(defendants, [case_set()])]),
+            "charge": build_entity_set([(defendants, [charge_set()]), (charges, [charge_detail_set()])]),
         },
         edges={
-            "appears_in": build_edge_set([(defendants, [EdgeSet("appears_in", DEFENDANT, CASE)])]),
-            "charged_with": build_edge_set([(defendants, [EdgeSet("charged_with", CHARGE, CASE)])]),
-            "charge_of": build_edge_set([(defendants, [EdgeSet("charge_of", CHARGE, DEFENDANT)])]),
+            "appears_in": build_edge_set([(defendants, [EdgeSet("appears_in", defendant_set(), case_set())])]),
+            "charged_with": build_edge_set([(defendants, [EdgeSet("charged_with", charge_set(), case_set())])]),
+            "charge_of": build_edge_set([(defendants, [EdgeSet("charge_of", charge_set(), defendant_set())])]),
         },
     )
 
@@ -106,3 +110,37 @@ def court_case_graph(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the court graph; one row per written set with its distinct ids."""
     g = court_graph(read_table(spark, base, DEFENDANTS), read_table(spark, base, CHARGES))
     return write_graph(spark, g, new_run_dir(spark, "court_case_graph"))
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+DEFENDANT_CASE_COUNTS_SQL = r"""
+WITH k AS (
+  SELECT nullif(upper(regexp_replace(regexp_replace(Defendant_Name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '') AS name,
+         nullif(regexp_replace(Gender, '^\s+|\s+$', '', 'g'), '') AS gender,
+         nullif(regexp_replace(Race, '^\s+|\s+$', '', 'g'), '') AS race,
+         nullif(regexp_replace(DOB, '^\s+|\s+$', '', 'g'), '') AS dob,
+         nullif(regexp_replace("Case", '^\s+|\s+$', '', 'g'), '') AS c,
+         nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), '') AS a
+  FROM court_defendants)
+SELECT name, gender, race, dob, count(DISTINCT c) AS cases, count(DISTINCT a) AS charges
+FROM k WHERE coalesce(name, gender, race, dob) IS NOT NULL GROUP BY name, gender, race, dob
+"""
+
+COURT_CHARGE_ENTITIES_SQL = r"""
+WITH m AS (
+  SELECT nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), '') AS atn,
+         nullif(regexp_replace("Case", '^\s+|\s+$', '', 'g'), '') AS c,
+         NULL AS p, NULL AS d, NULL AS s, NULL AS v FROM court_defendants
+  UNION ALL
+  SELECT nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), ''), NULL,
+         nullif(regexp_replace(Plea, '^\s+|\s+$', '', 'g'), ''), nullif(regexp_replace(Dispo, '^\s+|\s+$', '', 'g'), ''),
+         nullif(regexp_replace(Description, '^\s+|\s+$', '', 'g'), ''), nullif(regexp_replace(Severity, '^\s+|\s+$', '', 'g'), '')
+  FROM court_charges)
+SELECT atn,
+       list_sort(list_distinct(list_filter(list(c), lambda x: x IS NOT NULL))) AS cases,
+       list_sort(list_distinct(list_filter(list(p), lambda x: x IS NOT NULL))) AS pleas,
+       list_sort(list_distinct(list_filter(list(d), lambda x: x IS NOT NULL))) AS dispositions,
+       list_sort(list_distinct(list_filter(list(s), lambda x: x IS NOT NULL))) AS descriptions,
+       list_sort(list_distinct(list_filter(list(v), lambda x: x IS NOT NULL))) AS severities
+FROM m WHERE atn IS NOT NULL GROUP BY atn
+"""

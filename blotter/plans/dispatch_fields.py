@@ -142,3 +142,83 @@ def keyed_sample(spark: SparkSession, base: str, fraction: float = 0.1) -> DataF
     """Repeatable sample of person rows for trial loads; all rows of an ID are kept or dropped together."""
     df = read_table(spark, base, PERSONS)
     return keyed_sample_rows(df, F.col("ID"), fraction).select("ID", "upsize_ts")
+
+
+def coordinates_of(df: DataFrame, column: str = "location") -> DataFrame:
+    """Latitude and longitude of a final '(lat, lon)' group of each distinct location text; never 0.0 for a missing pair."""
+    from blotter.functions.addresses import trailing_coordinates
+
+    locs = df.select(F.col(column).alias("location")).distinct()
+    return locs.withColumn("c", trailing_coordinates("location")).select("location", "c.lat", "c.lon")
+
+
+def geocode_calls(calls: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each call row's address with the formatted address and point of its best gazetteer match.
+
+    ``gazetteer`` has address_key, rank, formatted and point (struct lon, lat).
+    Distinct call addresses are matched once and joined back.
+    """
+    from blotter.functions.addresses import address_key
+    from blotter.operators.joins import geocode_join
+
+    return geocode_join(calls.select("Dis_ID", clean("LAddress").alias("address")), address_key(F.col("address")),
+                        gazetteer, "address_key", "rank", ["formatted", "point"])
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+RECODE_ROLES_SQL = r"""
+SELECT "Type" AS code,
+       CASE WHEN "Type" IS NULL THEN NULL
+            ELSE coalesce(CASE "Type" WHEN '0' THEN 'Victim' WHEN '1' THEN 'Witness' WHEN '2' THEN 'Suspect'
+                 WHEN '3' THEN 'Reported By' WHEN '4' THEN 'Other' WHEN '5' THEN 'Passenger' WHEN '6' THEN 'Driver'
+                 WHEN '7' THEN 'Driver Secured' WHEN '8' THEN 'Passenger Secured' WHEN '9' THEN 'Secured Person' END, '')
+       END AS label,
+       count(*) AS rows
+FROM dispatch_persons GROUP BY "Type"
+"""
+
+RECODE_RACE_SQL = r"""
+SELECT ORace AS code,
+       CASE ORace WHEN 'A' THEN 'asian' WHEN 'I' THEN 'asian' WHEN 'B' THEN 'black' WHEN 'W' THEN 'white'
+                  WHEN 'P' THEN 'pacisland' WHEN 'U' THEN '' END AS race,
+       count(*) AS rows
+FROM dispatch_persons GROUP BY ORace
+"""
+
+COERCE_BOOLEANS_SQL = r"""
+SELECT raw,
+       CASE WHEN t IN ('1', 'true', 'yes') THEN true WHEN t IN ('0', 'false', 'no') THEN false END AS tokens,
+       CASE WHEN t IS NULL THEN NULL ELSE t IN ('1', 'true', 'yes') END AS true_only,
+       raw IS NOT NULL AS present
+FROM (SELECT DISTINCT CellPhone AS raw, lower(regexp_replace(CellPhone, '^\s+|\s+$', '', 'g')) AS t FROM dispatch_persons)
+"""
+
+STANDARDIZE_IDENTIFIERS_SQL = r"""
+SELECT DISTINCT 'phone' AS kind, raw, regexp_replace(raw, '[() -]', '', 'g') AS value
+FROM (SELECT LPhone AS raw FROM dispatch_calls UNION ALL SELECT CallNumber_911 FROM dispatch_calls
+      UNION ALL SELECT OPhone FROM dispatch_persons) WHERE raw IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'case', Case_Number, regexp_replace(Case_Number, '-\p{L}.*$', '')
+FROM dispatch_calls WHERE Case_Number IS NOT NULL
+"""
+
+ORGANISATION_PARTIES_SQL = r"""
+SELECT OName AS name,
+       regexp_matches(regexp_replace(regexp_replace(OName, '[0-9]', '', 'g'), '^\s+|\s+$', '', 'g'),
+         '(?i)(^|[^\p{L}\p{N}_])(UNIVERSITY|EMS|ENGINE|FIRE|RESCUE|JCAS|AMB|JCSO|UNITS|UI|DPS|HONDA|LP|REHABILITATION|INC|IOWA|ADT|VERIZON|SPRINT|SANDWICHES|AT&T|BLDG|CENTER|CELLULAR|INTERNATIONAL|SCIENCES)([^\p{L}\p{N}_]|$)') AS is_org,
+       count(*) AS rows
+FROM dispatch_persons WHERE OName IS NOT NULL GROUP BY OName
+"""
+
+KEYED_SAMPLE_SQL = r"""
+SELECT ID, upsize_ts FROM dispatch_persons
+WHERE ('0x' || substr(md5(CAST(ID AS VARCHAR)), 1, 8))::UBIGINT::DOUBLE < 0.1 * 4294967296.0
+"""
+
+DATE_PARTS_SQL = r"""
+SELECT raw, strftime(w, '%Y-%m-%d') AS date, strftime(w, '%H:%M:%S') AS time,
+       strftime(w, '%Y-%m-%dT%H:%M:%S') AS date_time, upper(dayname(w)) AS weekday
+FROM (SELECT raw, coalesce(try_strptime(t, '%Y-%m-%d %H:%M:%S.%f'), try_strptime(t, '%Y-%m-%d %H:%M:%S')) AS w
+      FROM (SELECT DISTINCT CFS_DateTimeJanet AS raw, regexp_replace(CFS_DateTimeJanet, '^\s+|\s+$', '', 'g') AS t
+            FROM dispatch_calls WHERE CFS_DateTimeJanet IS NOT NULL))
+"""

@@ -76,3 +76,15 @@ def repeat_addresses(spark: SparkSession, base: str, top: int = 100) -> DataFram
     ranked = counts.orderBy(F.col("calls").desc(), F.col("address_key").asc()).limit(top)
     return ranked.select(F.row_number().over(Window.orderBy(F.col("calls").desc(), F.col("address_key").asc())).alias("rank"),
                          "address_key", "calls").select(F.col("rank").cast("int"), "address_key", "calls")
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+CALL_TYPE_OUTCOMES_SQL = r"""
+WITH newest AS (SELECT Dis_ID, TYPE_ID AS t, ClearedBy AS c FROM dispatch_calls
+                QUALIFY row_number() OVER (PARTITION BY Dis_ID ORDER BY upsize_ts DESC) = 1),
+     counts AS (SELECT regexp_replace(t, '^\s+|\s+$', '', 'g') AS type_id,
+                       nullif(regexp_replace(c, '^\s+|\s+$', '', 'g'), '') AS cleared_by,
+                       count(DISTINCT Dis_ID) AS calls
+                FROM newest GROUP BY 1, 2)
+SELECT type_id, cleared_by, calls, calls::DOUBLE / sum(calls) OVER (PARTITION BY type_id) AS share FROM counts
+"""

@@ -203,10 +203,12 @@ def _officers() -> list[EntitySet]:
     return [EntitySet("officer", key={"officer_id": clean(i)}, props={"surname": clean(n)}) for _, i, n in OFFICER_ROLES]
 
 
-BOOKING = EntitySet("booking", key={"jail_id": F.col("Jail_ID")},
-                    props={"booked_in": F.col("booked_in"), "released": F.col("released"),
-                           "arrest_agency": clean("Arrest_Agency"), "arrest_no": clean("Arrest_No")})
-JAIL_RECORD = EntitySet("jail_record", key={"jail_record_id": F.col("JailRecordId")})
+def booking_set():
+    return EntitySet("booking", key={"jail_id": F.col("Jail_ID")},
+                        props={"booked_in": F.col("booked_in"), "released": F.col("released"),
+                               "arrest_agency": clean("Arrest_Agency"), "arrest_no": clean("Arrest_No")})
+def jail_record_set():
+    return EntitySet("jail_record", key={"jail_record_id": F.col("JailRecordId")})
 
 
 def booking_graph(df: DataFrame) -> Graph:
@@ -222,13 +224,13 @@ def booking_graph(df: DataFrame) -> Graph:
         entities={
             "subject": build_entity_set([(df, [subject])]),
             "officer": build_entity_set([(df, officers)]),
-            "booking": build_entity_set([(df, [BOOKING])]),
-            "jail_record": build_entity_set([(df, [JAIL_RECORD])]),
+            "booking": build_entity_set([(df, [booking_set()])]),
+            "jail_record": build_entity_set([(df, [jail_record_set()])]),
         },
         edges={
             "interacted_with": build_edge_set([(df, interacted)]),
-            "booked_in": build_edge_set([(df, [EdgeSet("booked_in", subject, BOOKING)])]),
-            "details_of": build_edge_set([(df, [EdgeSet("details_of", JAIL_RECORD, BOOKING)])]),
+            "booked_in": build_edge_set([(df, [EdgeSet("booked_in", subject, booking_set())])]),
+            "details_of": build_edge_set([(df, [EdgeSet("details_of", jail_record_set(), booking_set())])]),
         },
     )
 
@@ -344,3 +346,31 @@ def graph_snapshot_sync(spark: SparkSession, base: str, split: dt.date = dt.date
     load_b = build_entity_set([(df.filter(~early), [subject])])
     store.publish({"subject": ("entity", load_b, ["MNI_No"])}, mode={"subject": mode}, batch_id=1)
     return store.current("subject").select("MNI_No", "names")
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+BOOKING_OFFICER_ROLES_SQL = r"""
+WITH r AS (
+  SELECT Jail_ID, 'arresting' AS role, ArrestOfficerID AS i, AO AS n FROM jail_bookings
+  UNION ALL SELECT Jail_ID, 'search', SearchOfficerID, Search_Officer FROM jail_bookings
+  UNION ALL SELECT Jail_ID, 'release', RelOfficerID, Rel_Officer FROM jail_bookings
+  UNION ALL SELECT Jail_ID, 'transport', TranspOfficerID, Transp_Officer FROM jail_bookings),
+c AS (SELECT Jail_ID, role, nullif(regexp_replace(i, '^\s+|\s+$', '', 'g'), '') AS officer_id,
+             nullif(regexp_replace(n, '^\s+|\s+$', '', 'g'), '') AS surname FROM r)
+SELECT Jail_ID, role, officer_id, list_sort(list_distinct(list_filter(list(surname), lambda x: x IS NOT NULL))) AS officer_names
+FROM c WHERE officer_id IS NOT NULL GROUP BY Jail_ID, role, officer_id
+"""
+
+BOOKING_CHARGE_SUMMARY_SQL = r"""
+WITH b AS (SELECT DISTINCT Jail_ID FROM jail_bookings),
+c AS (SELECT Jail_ID, count(*) AS charges,
+             bool_or(regexp_replace(Severity, '^\s+|\s+$', '', 'g') = 'F') AS felony,
+             sum(CASE WHEN regexp_matches(regexp_replace(Bond, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+                      THEN TRY_CAST(regexp_replace(Bond, '^\s+|\s+$', '', 'g') AS BIGINT) END) AS total_bond,
+             max(CASE WHEN regexp_matches(regexp_replace(SentenceDays, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+                      THEN TRY_CAST(regexp_replace(SentenceDays, '^\s+|\s+$', '', 'g') AS INTEGER) END) AS max_sentence_days
+      FROM jail_charges GROUP BY Jail_ID)
+SELECT b.Jail_ID, coalesce(charges, 0) AS charges, coalesce(felony, false) AS felony,
+       coalesce(total_bond, 0)::BIGINT AS total_bond, max_sentence_days
+FROM b LEFT JOIN c USING (Jail_ID)
+"""

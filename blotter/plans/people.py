@@ -80,3 +80,31 @@ def edge_rule_check(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(orphans("persons_call", read_table(spark, base, "dispatch_persons").select(F.col("Dis_ID").alias("id")), calls))
             .unionByName(orphans("charges_booking", read_table(spark, base, "jail_charges").select(F.col("Jail_ID").alias("id")), books))
             .unionByName(orphans("court_charge", read_table(spark, base, "court_charges").select(clean("ATN").alias("id")), defendants)))
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+PERSON_CROSS_SOURCE_LINKS_SQL = r"""
+WITH m AS (
+  SELECT nullif(regexp_replace(MNI_No, '^\s+|\s+$', '', 'g'), '') AS mni, Dis_ID AS c, NULL::BIGINT AS b, NULL::VARCHAR AS p FROM dispatch_persons
+  UNION ALL SELECT nullif(regexp_replace(MNI_No, '^\s+|\s+$', '', 'g'), ''), NULL, Jail_ID, NULL FROM jail_bookings
+  UNION ALL SELECT nullif(regexp_replace(Index_ID, '^\s+|\s+$', '', 'g'), ''), NULL, NULL,
+                   nullif(regexp_replace(Image_ID, '^\s+|\s+$', '', 'g'), '') FROM photo_index)
+SELECT mni, count(DISTINCT c) AS calls, count(DISTINCT b) AS bookings, count(DISTINCT p) AS photos,
+       ((count(DISTINCT c) > 0)::INT + (count(DISTINCT b) > 0)::INT + (count(DISTINCT p) > 0)::INT) AS sources
+FROM m WHERE mni IS NOT NULL GROUP BY mni
+"""
+
+EDGE_RULE_CHECK_SQL = r"""
+SELECT 'units_call' AS rule, CAST(Dis_ID AS VARCHAR) AS missing_id, count(*) AS rows FROM dispatch_units
+WHERE Dis_ID IS NOT NULL AND Dis_ID NOT IN (SELECT Dis_ID FROM dispatch_calls WHERE Dis_ID IS NOT NULL) GROUP BY Dis_ID
+UNION ALL
+SELECT 'persons_call', CAST(Dis_ID AS VARCHAR), count(*) FROM dispatch_persons
+WHERE Dis_ID IS NOT NULL AND Dis_ID NOT IN (SELECT Dis_ID FROM dispatch_calls WHERE Dis_ID IS NOT NULL) GROUP BY Dis_ID
+UNION ALL
+SELECT 'charges_booking', CAST(Jail_ID AS VARCHAR), count(*) FROM jail_charges
+WHERE Jail_ID IS NOT NULL AND Jail_ID NOT IN (SELECT Jail_ID FROM jail_bookings WHERE Jail_ID IS NOT NULL) GROUP BY Jail_ID
+UNION ALL
+SELECT 'court_charge', a, count(*) FROM (SELECT nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), '') AS a FROM court_charges)
+WHERE a IS NOT NULL AND a NOT IN (SELECT nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), '') FROM court_defendants
+                                  WHERE nullif(regexp_replace(ATN, '^\s+|\s+$', '', 'g'), '') IS NOT NULL) GROUP BY a
+"""

@@ -83,3 +83,15 @@ def subject_photos(index: DataFrame, folder: str, store: SnapshotStore, by_name:
         "subject": ("entity", build_entity_set([(known, [subject])]), ["mni"]),
     })
     return store.current("subject").select("mni", "photo_hashes")
+
+
+# DuckDB statements over the same Parquet tables that state these jobs' results independently.
+PHOTO_LOOKUP_FIRST_SQL = r"""
+WITH r AS (SELECT nullif(regexp_replace(Image_ID, '^\s+|\s+$', '', 'g'), '') AS img,
+                  nullif(regexp_replace(Index_ID, '^\s+|\s+$', '', 'g'), '') AS subject,
+                  nullif(regexp_replace(ExtractFilePath, '^\s+|\s+$', '', 'g'), '') AS path, Captured
+           FROM photo_index),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY img ORDER BY Captured ASC NULLS LAST, subject ASC NULLS LAST) AS rn,
+                  count(*) OVER (PARTITION BY img) AS candidates FROM r)
+SELECT img AS Image_ID, subject, path, candidates FROM ranked WHERE rn = 1
+"""
