@@ -4,3 +4,66 @@ Jobs that write tables write them under a fresh folder inside the shared
 checkpoint folder (``spark.checkpoint.dir``) and return a DataFrame over what
 they wrote or computed.
 """
+
+import importlib
+
+# Job name -> "module:function" within blotter.plans.
+JOBS = {
+    "agency_arrest_graph": "agency:agency_arrest_graph", "agency_arrest_times": "agency:agency_arrest_times",
+    "agency_monthly_arrests": "agency:agency_monthly_arrests", "agency_prefixed_keys": "agency:agency_prefixed_keys",
+    "approx_distinct_suspects": "agency:approx_distinct_suspects", "person_arrest_counts": "agency:person_arrest_counts",
+    "suspect_filter_stats": "agency:suspect_filter_stats", "recode_sex": "agency:recode_sex",
+    "dispatch_name_parts": "dispatch_fields:dispatch_name_parts", "organisation_parties": "dispatch_fields:organisation_parties",
+    "route_dispatch_persons": "dispatch_fields:route_dispatch_persons", "recode_roles": "dispatch_fields:recode_roles",
+    "recode_race": "dispatch_fields:recode_race", "coerce_numbers": "dispatch_fields:coerce_numbers",
+    "coerce_booleans": "dispatch_fields:coerce_booleans", "extract_years": "dispatch_fields:extract_years",
+    "standardize_identifiers": "dispatch_fields:standardize_identifiers", "personnel_badges": "dispatch_fields:personnel_badges",
+    "officer_labels": "dispatch_fields:officer_labels", "date_parts": "dispatch_fields:date_parts",
+    "standardize_addresses": "dispatch_fields:standardize_addresses", "keyed_sample": "dispatch_fields:keyed_sample",
+    "dispatch_call_entities": "dispatch_entities:dispatch_call_entities",
+    "dispatch_unit_assignments": "dispatch_entities:dispatch_unit_assignments",
+    "dispatch_vehicle_entities": "dispatch_entities:dispatch_vehicle_entities",
+    "dispatch_person_entities": "dispatch_entities:dispatch_person_entities",
+    "merge_dispatch_edges": "dispatch_entities:merge_dispatch_edges",
+    "dispatch_zone_entities": "dispatch_entities:dispatch_zone_entities",
+    "dispatch_contact_entities": "dispatch_entities:dispatch_contact_entities",
+    "dispatch_address_entities": "dispatch_entities:dispatch_address_entities",
+    "dispatch_personnel_entities": "dispatch_entities:dispatch_personnel_entities",
+    "call_lookback": "dispatch_entities:call_lookback", "recent_call_persons": "dispatch_entities:recent_call_persons",
+    "unit_response_times": "dispatch_stats:unit_response_times", "officer_workload": "dispatch_stats:officer_workload",
+    "call_volume_by_zone_day": "dispatch_stats:call_volume_by_zone_day",
+    "call_type_outcomes": "dispatch_stats:call_type_outcomes", "repeat_addresses": "dispatch_stats:repeat_addresses",
+    "dispatch_graph": "dispatch_graph:dispatch_graph", "dispatch_mirror": "dispatch_graph:dispatch_mirror",
+    "dispatch_stream_load": "streams:dispatch_stream_load", "dispatch_persons_stream_load": "streams:dispatch_persons_stream_load",
+    "booking_times": "jail:booking_times", "stay_quantiles": "jail:stay_quantiles", "frequent_subjects": "jail:frequent_subjects",
+    "jail_population_daily": "jail:jail_population_daily", "jail_name_parts": "jail:jail_name_parts",
+    "jail_name_all_middles": "jail:jail_name_all_middles", "jail_name_suffixes": "jail:jail_name_suffixes",
+    "standardize_measures": "jail:standardize_measures", "booking_officer_roles": "jail:booking_officer_roles",
+    "booking_charge_summary": "jail:booking_charge_summary", "conform_types": "jail:conform_types",
+    "jail_booking_graph": "jail:jail_booking_graph", "charge_sentence_graph": "jail:charge_sentence_graph",
+    "graph_snapshot_sync": "jail:graph_snapshot_sync",
+    "entity_ids": "courts:entity_ids", "defendant_case_counts": "courts:defendant_case_counts",
+    "defendant_name_parts": "courts:defendant_name_parts", "court_charge_entities": "courts:court_charge_entities",
+    "court_case_graph": "courts:court_case_graph",
+    "explode_related_ids": "cad:explode_related_ids", "move_bracket_notes": "cad:move_bracket_notes",
+    "cad_repair_export": "cad:cad_repair_export", "split_street_addresses": "cad:split_street_addresses",
+    "recode_channels": "cad:recode_channels", "surrogate_row_ids": "cad:surrogate_row_ids",
+    "connected_person_groups": "cad:connected_person_groups", "call_subject_graph": "cad:call_subject_graph",
+    "repair_custody_headers": "custody:repair_custody_headers", "normalize_whitespace": "custody:normalize_custody_whitespace",
+    "null_sentinels": "custody:null_sentinels", "custody_repair_export": "custody:custody_repair_export",
+    "combine_date_time": "custody:combine_date_time", "custody_charge_graph": "custody:custody_charge_graph",
+    "photo_lookup_first": "photos:photo_lookup_first", "photo_lookup_audit": "photos:photo_lookup_audit",
+    "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
+    "edge_rule_check": "people:edge_rule_check",
+}
+
+
+def job(name: str):
+    """The job function registered under ``name``."""
+    module, fn = JOBS[name].split(":")
+    return getattr(importlib.import_module(f"blotter.plans.{module}"), fn)
+
+
+def run(spark, name: str, tables: str, **params):
+    """Run one job by name over the tables in ``tables`` with keyword parameters."""
+    return job(name)(spark, tables, **params)
