@@ -205,14 +205,10 @@ def write_graph(spark: SparkSession, graph: Graph, root: str, extra: Mapping[str
     """
     from blotter.sources.files import write_manifest
 
-    written = []
-    for name, kind, df in graph.sets():
-        path = f"{root}/{kind}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written.append((name, kind, path))
-    for name, df in (extra or {}).items():
-        path = f"{root}/side/{name}"
-        df.write.mode("errorifexists").parquet(path)
+    written = [(name, kind, f"{root}/{kind}/{name}") for name, kind, _ in graph.sets()]
+    targets = [(df, f"{root}/{kind}/{name}") for name, kind, df in graph.sets()]
+    targets += [(df, f"{root}/side/{name}") for name, df in (extra or {}).items()]
+    write_all(targets)
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("set_name"), F.lit(kind).alias("kind"), "rows", F.lit(f"{kind}/{name}").alias("path")
@@ -231,6 +227,22 @@ def write_graph(spark: SparkSession, graph: Graph, root: str, extra: Mapping[str
 GRAPH_MANIFEST_SCHEMA = "set_name string, kind string, rows long, path string"
 
 
+def write_all(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Write independent DataFrames as Parquet, submitting up to ``parallel`` Spark jobs at once.
+
+    The sets share no output, so their jobs can overlap; on a busy cluster they
+    simply queue for executors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(t):
+        t[0].write.mode("errorifexists").parquet(t[1])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for f in [pool.submit(one, t) for t in targets]:
+            f.result()
+
+
 def missing_endpoints(edges: DataFrame, entities: DataFrame, side: str = "dst_id") -> DataFrame:
     """Edges whose ``side`` endpoint is absent from ``entities`` (a left anti join on the id)."""
     return edges.join(entities.select(F.col("entity_id").alias(side)), side, "left_anti")

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.graph import merge_edges, merge_entities
+from blotter.operators.graph import merge_edges, merge_entities, write_all
 
 EDGE_FIXED = ("src_set", "src_id", "dst_set", "dst_id")
 
@@ -72,6 +72,7 @@ class SnapshotStore:
         mode = mode or {}
         rows = {r["set_name"]: r for r in self._rows}
         v = self.version() + 1
+        targets = []
         for name, (kind, load, keys) in sets.items():
             current = self.current(name) if mode.get(name, "merge") == "merge" else None
             if current is not None:
@@ -80,8 +81,9 @@ class SnapshotStore:
             else:
                 new = load
             path = f"{name}/snapshot={v}"
-            new.write.mode("errorifexists").parquet(f"{self.root}/{path}")
+            targets.append((new, f"{self.root}/{path}"))
             rows[name] = {"set_name": name, "kind": kind, "path": path, "snapshot": v}
+        write_all(targets)
         out = [{**r, "_v": v, "batch_id": batch_id if batch_id is not None else r.get("batch_id")} for r in rows.values()]
         manifest = self.spark.createDataFrame([(r["set_name"], r["kind"], r["path"], int(r["snapshot"]), v,
                                                 None if r["batch_id"] is None else int(r["batch_id"])) for r in out],

@@ -22,7 +22,7 @@ from blotter.functions.names import free_text_parts
 from blotter.functions.text import clean, clean_collapsed, clean_upper
 from blotter.operators.conform import reject_rows
 from blotter.operators.filters import cutoff_midnight, wall_literal
-from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_graph
+from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_all, write_graph
 from blotter.plans.dispatch_common import CALLS, PERSONS, STAFF, UNITS, instant_of, wall, with_route
 from blotter.session import new_run_dir, use_utc
 from blotter.sources.files import read_table
@@ -57,11 +57,21 @@ def staged_units(units: DataFrame, staff: DataFrame) -> DataFrame:
     return staged.join(users, "officer_key", "left")
 
 
-def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, persons: DataFrame):
-    """(graph, rejects) of the dispatch extracts."""
+def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, persons: DataFrame,
+                        stage_root: str | None = None):
+    """(graph, rejects) of the dispatch extracts.
+
+    With ``stage_root`` the parsed, routed and standardised inputs are written
+    there once and every set is built from those tables, instead of re-deriving
+    them per set; this also cuts the lineage each set's shuffle depends on.
+    """
     c = staged_calls(calls)
     p = staged_persons(persons)
     u = staged_units(units, staff)
+    if stage_root:
+        spark = calls.sparkSession
+        write_all([(c, f"{stage_root}/calls"), (p, f"{stage_root}/persons"), (u, f"{stage_root}/units")])
+        c, p, u = (spark.read.parquet(f"{stage_root}/{n}") for n in ("calls", "persons", "units"))
 
     call = EntitySet("call", key={"dis_id": F.col("Dis_ID")}, props={
         "dis_no": clean("Dis_No"), "call_time": instant_of(F.col("call_wall")), "type_id": clean("TYPE_ID"),
@@ -145,9 +155,11 @@ def dispatch_graph(spark: SparkSession, base: str, out: str | None = None) -> Da
     Returns one row per written set: (set_name, kind, rows).
     """
     use_utc(spark)
+    root = out or new_run_dir(spark, "dispatch_graph")
     graph, rejects = dispatch_graph_sets(read_table(spark, base, STAFF), read_table(spark, base, CALLS),
-                                         read_table(spark, base, UNITS), read_table(spark, base, PERSONS))
-    return write_graph(spark, graph, out or new_run_dir(spark, "dispatch_graph"), extra={"rejects": rejects})
+                                         read_table(spark, base, UNITS), read_table(spark, base, PERSONS),
+                                         stage_root=f"{root}/_staged")
+    return write_graph(spark, graph, root, extra={"rejects": rejects})
 
 
 def dispatch_mirror(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF, days: int = 90,
