@@ -54,7 +54,7 @@ JOBS = {
     "combine_date_time": "custody:combine_date_time", "custody_charge_graph": "custody:custody_charge_graph",
     "photo_lookup_first": "photos:photo_lookup_first", "photo_lookup_audit": "photos:photo_lookup_audit",
     "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
-    "edge_rule_check": "people:edge_rule_check",
+    "edge_rule_check": "people:edge_rule_check", "person_match_model": "matching:person_match_model",
 }
 
 
