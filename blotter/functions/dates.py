@@ -9,6 +9,7 @@ so a parsed wall-clock value renders as the text it came from.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,6 @@ DEFAULT_PIVOT_YEAR = 1930
 
 def _two_digit_year(layout: str) -> bool:
     # A run of exactly two y letters, not part of yyyy.
-    import re
-
     return re.search(r"(?<!y)yy(?!y)", layout) is not None
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """(node, group_id, size) for every node; group_id is the smallest node (ordinal order) of its component.
@@ -21,6 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns.
     Self loops and repeated edges are harmless; isolated nodes form groups of one.
     """
+    checkpoint_root(edges.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter("src != dst").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()

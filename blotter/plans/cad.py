@@ -64,18 +64,23 @@ def recode_channels(spark: SparkSession, base: str, table=CALL_CHANNELS) -> Data
     return counts.select("code", recode("code", table).alias("label"), "rows")
 
 
-def surrogate_row_ids(spark: SparkSession, base: str) -> DataFrame:
+def surrogate_row_ids(spark: SparkSession, base: str, chunk: int = 4096) -> DataFrame:
     """A distinct, repeatable id for each event row, which has no natural key.
 
     Identical rows are counted with one aggregation (combined map-side, so a huge
     group of copies never meets in one place), then re-expanded with ids
-    sha256(row content | occurrence number). Reruns under any partitioning give
-    the same multiset of rows and ids.
+    sha256(row content | occurrence number). A group of n copies expands in
+    chunks of at most ``chunk`` ids spread over tasks, never as one n-element
+    array. Reruns under any partitioning give the same multiset of rows and ids.
     """
     df = read_table(spark, base, EVENTS).select(*COLUMNS)
     content = F.to_json(F.struct(*[F.col(c) for c in COLUMNS]))
-    counted = df.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n")).withColumn("content", content)
-    expanded = counted.select("EventNumber", "XREF", "content", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"))
+    counted = df.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n")).select("EventNumber", "XREF", content.alias("content"), "n")
+    chunks = counted.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))).alias("c"))
+    spread = chunks.repartition(F.xxhash64("content", "c"))
+    first = F.col("c") * chunk + 1
+    last = F.least(F.col("n"), (F.col("c") + 1) * chunk)
+    expanded = spread.select("EventNumber", "XREF", "content", F.explode(F.sequence(first, last)).alias("k"))
     return expanded.select("EventNumber", "XREF", F.sha2(F.concat_ws("#", "content", F.col("k").cast("string")), 256).alias("row_id"))
 
 

@@ -1,11 +1,12 @@
 """Subject photos: an index of image files to subjects, looked up, audited and attached.
 
-Image bytes never go through the driver or a broadcast: files are read with
+Image bytes never go through the Spark driver or a broadcast: files are read with
 Spark's ``binaryFile`` source and joined on their relative path.
 """
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from blotter.functions.text import clean
 from blotter.operators.graph import EntitySet, build_entity_set
 from blotter.operators.joins import attach_files, first_per_key, lookup_audit
 from blotter.operators.sync import SnapshotStore
-from blotter.session import new_run_dir
 from blotter.sources.files import read_images, read_table
 
 INDEX, BOOKINGS = "photo_index", "jail_bookings"
@@ -38,16 +38,10 @@ def photo_lookup_audit(spark: SparkSession, base: str) -> DataFrame:
 def relative_paths(files: DataFrame, folder: str) -> DataFrame:
     """Add ``rel_path``: a ``binaryFile`` row's path relative to ``folder``."""
     prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(prefix.split(":", 1)[-1].lstrip("/")), "")
     return files.withColumn("rel_path", rel)
 
 
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def attach_photo_files(index: DataFrame, folder: str) -> DataFrame:
     """Index rows with the bytes of the file each names (``content``), null when the file is missing."""
     spark = index.sparkSession

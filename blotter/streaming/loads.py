@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.sync import SnapshotStore
 from blotter.plans.dispatch_common import newest_versions

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import agency, cad, custody, dispatch_fields, jail, matching
@@ -111,3 +110,14 @@ def test_coordinates_never_zero_for_missing(spark):
     got = {r.location: (r.lat, r.lon) for r in dispatch_fields.coordinates_of(df).collect()}
     assert got["1 OAK ST\nTOWN\n(40.5, -95.25)"] == (40.5, -95.25)
     assert got["1 OAK ST\nTOWN"] == (None, None)
+
+
+def test_surrogate_ids_for_many_copies_use_small_chunks(spark, tmp_path):
+    # Made-up event rows for the test: one row repeated 10,000 times and one odd row with nulls.
+    rows = [("X1", "E1", "2, 3", "1 OAK ST", None, None, "T", "CHECK")] * 10_000 + [(None, "E2", None, None, None, None, None, "X")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cad.COLUMNS))
+    df.write.parquet(str(tmp_path / "cad_events.parquet"))
+    ids = cad.surrogate_row_ids(spark, str(tmp_path), chunk=1000).collect()
+    assert len(ids) == 10_001 and len({r.row_id for r in ids}) == 10_001
+    again = cad.surrogate_row_ids(spark, str(tmp_path), chunk=300).collect()
+    assert {r.row_id for r in ids} == {r.row_id for r in again}
