@@ -222,3 +222,12 @@ FROM (SELECT raw, coalesce(try_strptime(t, '%Y-%m-%d %H:%M:%S.%f'), try_strptime
       FROM (SELECT DISTINCT CFS_DateTimeJanet AS raw, regexp_replace(CFS_DateTimeJanet, '^\s+|\s+$', '', 'g') AS t
             FROM dispatch_calls WHERE CFS_DateTimeJanet IS NOT NULL))
 """
+
+STANDARDIZE_ADDRESSES_SQL = r"""
+WITH a AS (SELECT DISTINCT nullif(regexp_replace(LAddress, '^\s+|\s+$', '', 'g'), '') AS address FROM dispatch_calls),
+s AS (SELECT address,
+             CASE WHEN NOT contains(address, '/') THEN regexp_replace(upper(address), ',\s*', ', ', 'g') END AS street,
+             CASE WHEN contains(address, '/') THEN replace(address, '/', ' & ') END AS intersection
+      FROM a WHERE address IS NOT NULL)
+SELECT address, street, intersection, regexp_replace(upper(coalesce(street, intersection)), '\s', '', 'g') AS address_key FROM s
+"""

@@ -88,3 +88,39 @@ WITH newest AS (SELECT Dis_ID, TYPE_ID AS t, ClearedBy AS c FROM dispatch_calls
                 FROM newest GROUP BY 1, 2)
 SELECT type_id, cleared_by, calls, calls::DOUBLE / sum(calls) OVER (PARTITION BY type_id) AS share FROM counts
 """
+
+UNIT_RESPONSE_TIMES_SQL = r"""
+WITH u AS (SELECT DISTINCT ON (Dispatch_Type_ID) * FROM dispatch_units),
+t AS (SELECT upper(nullif(regexp_replace(Unit, '^\s+|\s+$', '', 'g'), '')) AS unit,
+             coalesce(try_strptime(regexp_replace(TimeDisp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S.%f'),
+                      try_strptime(regexp_replace(TimeDisp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')) AS d,
+             coalesce(try_strptime(regexp_replace(TimeArr, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S.%f'),
+                      try_strptime(regexp_replace(TimeArr, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')) AS a
+      FROM u),
+r AS (SELECT unit, CASE WHEN a >= d THEN epoch(a) - epoch(d) END AS s FROM t)
+SELECT unit, count(*) AS assignments, count(s) AS responded, avg(s) AS mean_response_s, max(s)::DOUBLE AS max_response_s
+FROM r GROUP BY unit
+"""
+
+OFFICER_WORKLOAD_SQL = r"""
+WITH u AS (SELECT DISTINCT ON (Dispatch_Type_ID) * FROM dispatch_units),
+t AS (SELECT nullif(regexp_replace(regexp_replace(regexp_replace(OfficerID, '^\s+|\s+$', '', 'g'), '^[xX]_', ''), '^\s+|\s+$', '', 'g'), '') AS officer_id,
+             Dis_ID, Dispatch_Type_ID,
+             coalesce(try_strptime(regexp_replace(TimeDisp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S.%f'),
+                      try_strptime(regexp_replace(TimeDisp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')) AS d,
+             coalesce(try_strptime(regexp_replace(TimeComp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S.%f'),
+                      try_strptime(regexp_replace(TimeComp, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')) AS c
+      FROM u)
+SELECT officer_id, count(DISTINCT Dis_ID) AS calls, count(DISTINCT Dispatch_Type_ID) AS assignments,
+       coalesce(sum(CASE WHEN c >= d THEN (epoch(c) - epoch(d)) / 3600.0 END), 0.0) AS busy_hours
+FROM t WHERE officer_id IS NOT NULL GROUP BY officer_id
+"""
+
+CALL_VOLUME_BY_ZONE_DAY_SQL = r"""
+WITH n AS (SELECT * FROM dispatch_calls QUALIFY row_number() OVER (PARTITION BY Dis_ID ORDER BY upsize_ts DESC) = 1),
+t AS (SELECT nullif(regexp_replace(ZONE_ID, '^\s+|\s+$', '', 'g'), '') AS zone_id, Dis_ID,
+             CAST(coalesce(try_strptime(regexp_replace(CFS_DateTimeJanet, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S.%f'),
+                           try_strptime(regexp_replace(CFS_DateTimeJanet, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')) AS DATE) AS day
+      FROM n)
+SELECT zone_id, day, count(DISTINCT Dis_ID) AS calls FROM t WHERE day IS NOT NULL GROUP BY zone_id, day
+"""
