@@ -144,3 +144,12 @@ SELECT atn,
        list_sort(list_distinct(list_filter(list(v), lambda x: x IS NOT NULL))) AS severities
 FROM m WHERE atn IS NOT NULL GROUP BY atn
 """
+
+DEFENDANT_NAME_PARTS_SQL = r"""
+WITH n AS (SELECT DISTINCT regexp_replace(Defendant_Name, '^\s+|\s+$', '', 'g') AS name FROM court_defendants
+           WHERE Defendant_Name IS NOT NULL),
+w AS (SELECT name, CASE WHEN name = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(name, '\s+') END AS ws FROM n)
+SELECT name, ws[1] AS first_name, CASE WHEN len(ws) > 2 THEN ws[2] END AS middle_name,
+       CASE WHEN len(ws) > 0 THEN ws[len(ws)] END AS last_name
+FROM w
+"""

@@ -231,3 +231,11 @@ s AS (SELECT address,
       FROM a WHERE address IS NOT NULL)
 SELECT address, street, intersection, regexp_replace(upper(coalesce(street, intersection)), '\s', '', 'g') AS address_key FROM s
 """
+
+COERCE_NUMBERS_SQL = r"""
+SELECT raw,
+       CASE WHEN regexp_matches(raw, '^[+-]?[0-9]+$') THEN TRY_CAST(raw AS INTEGER) END AS strict,
+       CASE WHEN regexp_matches(raw, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(trunc(TRY_CAST(raw AS DOUBLE)) AS INTEGER) END AS lenient,
+       CASE WHEN regexp_matches(raw, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(raw AS DOUBLE) END AS as_double
+FROM (SELECT DISTINCT regexp_replace(Age, '^\s+|\s+$', '', 'g') AS raw FROM dispatch_persons WHERE Age IS NOT NULL)
+"""

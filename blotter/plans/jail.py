@@ -374,3 +374,14 @@ SELECT b.Jail_ID, coalesce(charges, 0) AS charges, coalesce(felony, false) AS fe
        coalesce(total_bond, 0)::BIGINT AS total_bond, max_sentence_days
 FROM b LEFT JOIN c USING (Jail_ID)
 """
+
+JAIL_NAME_ALL_MIDDLES_SQL = r"""
+WITH n AS (SELECT DISTINCT regexp_replace(JName, '^\s+|\s+$', '', 'g') AS name FROM jail_bookings WHERE JName IS NOT NULL),
+p AS (SELECT name, contains(name, ',') AS has, regexp_replace(split_part(name, ',', 1), '^\s+|\s+$', '', 'g') AS last,
+             regexp_replace(substr(name, strpos(name, ',') + 1), '^\s+|\s+$', '', 'g') AS rest FROM n),
+w AS (SELECT *, CASE WHEN rest = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(rest, '\s+') END AS ws FROM p)
+SELECT name, CASE WHEN has THEN ws[1] END AS first_name,
+       CASE WHEN has AND len(ws) > 1 THEN array_to_string(ws[2:], ' ') END AS middle_name,
+       CASE WHEN has THEN last ELSE name END AS last_name
+FROM w
+"""
