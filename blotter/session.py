@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,9 +40,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, under the shared checkpoint folder."""
+    """A folder no earlier run has used, under the shared checkpoint folder; Spark's writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/blotter/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/blotter/{job}/{uuid.uuid4().hex}"
