@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as an edge table.
 
-Minimum-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then jumps to its label's label.
-Labels only decrease and always name a node of the same component, so when no
-label changes every component carries its smallest node. Each round is a few
-joins and aggregations; labels are checkpointed every round so lineage stays
-short and a lost executor only repeats the current round. There is no round
-cap: the loop ends when the labels are stable.
+Every round contracts the graph: each node moves to whichever of itself and its neighbours has the
+smallest random priority, then follows that node's own move once, and edges are renamed to the new
+nodes. A constant share of the nodes disappears each round, so even one long chain ends after a few.
+Priorities come from a hash of node and round, so results don't depend on the order of rows.
+
+Neighbours' minima combine before they are shuffled. Lookups are salted: a hub with many edges, or
+a large group's shared node, is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -16,30 +16,50 @@ from pyspark.sql import functions as F
 
 from blotter.session import checkpoint_root
 
+SALTS = 8
+
+
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``rows`` with ``column`` replaced by its ``new`` name where ``names`` (old, new) has one."""
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    names = names.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
+    spread = names.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    joined = salted.withColumnRenamed(column, "__old").join(spread, ["__old", "__salt"], "left")
+    return joined.select(*(F.coalesce("__new", "__old").alias(column) if c == column else F.col(c) for c in rows.columns))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges`` (src, dst) with another neighbour; label is its component's smallest node."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    labels = nodes.withColumn("label", F.col("node")).checkpoint()
+    turn = 0
+    while not edges.isEmpty():
+        turn += 1
+
+        def ranked(column: str):
+            return F.struct(F.xxhash64(column, F.lit(turn)).alias("at"), F.col(column).alias("node"))
+
+        both = edges.select("src", "dst").union(edges.select("dst", "src"))
+        moves = both.groupBy(F.col("src").alias("old")).agg(F.min(ranked("dst")).alias("best"))
+        moves = moves.select("old", F.least("best", ranked("old"))["node"].alias("new")).where("old != new").checkpoint()
+        moves = renamed(moves, "new", moves).where("old != new").checkpoint()
+        labels = renamed(labels, "label", moves).checkpoint()
+        edges = renamed(renamed(edges, "src", moves), "dst", moves).where("src != dst").distinct().checkpoint()
+    smallest = labels.groupBy(F.col("label").alias("old")).agg(F.min("node").alias("new"))
+    return renamed(labels, "label", smallest)
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, group_id, size) for every node; group_id is the smallest node (ordinal order) of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns.
     Self loops and repeated edges are harmless; isolated nodes form groups of one.
     """
-    checkpoint_root(edges.sparkSession)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter("src != dst").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        nbr = (und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-               .groupBy("src").agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(nbr.withColumnRenamed("src", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "size")
+    known = nodes.select("node").distinct()
+    labels = known.join(component_labels(edges), "node", "left").select("node", F.coalesce("label", "node").alias("group_id")).checkpoint()
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    salt = F.pmod(F.xxhash64("node"), F.lit(SALTS))
+    spread = sizes.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return labels.withColumn("__salt", salt).join(spread, ["group_id", "__salt"]).select("node", "group_id", "size")
