@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed
@@ -185,6 +185,11 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return with_computed(joined, "__cut", "kept binary, spans array<struct<start: long, end: long>>", lambda: cut).drop("__cut")
 
 
+def remaining_text(kept: str = "kept") -> Column:
+    """What stays as text; characters of which a cut has left only some bytes go too."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\uFFFD"), F.lit(""))
+
+
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document when strings of 100 bytes that occurred before are removed."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
