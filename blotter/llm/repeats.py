@@ -5,7 +5,7 @@ every byte of a corpus costs many times its size, so only synchronising position
 string of ``length`` bytes is represented by the position of its smallest gram digest, which equal
 strings share. Spark groups these positions in rounds and goes on only where a string is not unique:
 
-1. by the gram at the position (32 bytes); a gram that occurs once ends there;
+1. by the gram at the position (56 bytes); a gram that occurs once ends there;
 2. by the whole stretch of strings that the position represents: all but a stretch's first
    occurrence repeat it in full;
 3. where one gram stands in several different stretches, by each string of ``length`` bytes.
@@ -24,7 +24,7 @@ from blotter.llm.arrow import slices, with_computed
 from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM = 100, 56
 # Bytes of a text whose strings are handled at a time.
 CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -148,10 +148,17 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = new_run_dir(spark, "repeats")
 
     def staged(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    key = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("part")]
+    # Only rows that share an id need a digest to tell their texts apart; it would weigh on every row that is shuffled.
+    repeated = documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("__id"), F.lit(True).alias("__repeated"))
+    if repeated.isEmpty():
+        part = F.lit(0).cast("long")
+    else:
+        documents = documents.join(repeated, F.col("doc_id").eqNullSafe(F.col("__id")), "left").drop("__id")
+        part = F.when(F.col("__repeated"), F.xxhash64("text")).otherwise(0)
+    key = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), part.alias("part")]
     texts = documents.where(F.octet_length("text") >= length).select(*key, "text")
 
     positions = spread(texts, "start last gram stretch", lambda text: stretches(text.encode(), length))
@@ -169,7 +176,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     removed = removed.union(strings.where("again").select("id", "part", "start", (F.col("start") + length).alias("end")))
     removed = removed.groupBy("id", "part").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
-    kept = [c for c in documents.columns if c not in ("kept", "spans")]
+    kept = [c for c in documents.columns if c not in ("kept", "spans", "__repeated")]
     joined = documents.select(*(f"`{c}`" for c in kept), *key).join(removed, ["id", "part"], "left")
     joined = joined.select(*(f"`{c}`" for c in kept), F.struct("text", "ranges").alias("__cut"))
 

@@ -48,5 +48,15 @@ def test_documents(spark, sf001):
     same(spark, rows)
 
 
+def test_shared_and_missing_ids(spark):
+    # Made-up rows: equal ids with equal and other texts, and rows without an id.
+    a, b = " ".join(map(str, range(100))), " ".join(map(str, range(50, 200)))
+    df = spark.createDataFrame([(1, a), (1, a), (1, b), (None, a), (2, "x"), (None, None)], "doc_id long, text string")
+    rows = [(r.doc_id, r.text, len(r.kept), len(r.spans)) for r in without_repeats(df).collect()]
+    assert len(rows) == 6 and rows.count((2, "x", 1, 0)) == 1 and rows.count((None, None, 0, 0)) == 1 and rows.count((None, a, 0, 1)) == 1
+    own = {r for r in rows if r[0] == 1}
+    assert len(own) == 2 and sum(r[3] for r in own) == 1  # only the later of the two texts loses the passage
+
+
 def test_empty(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
