@@ -2,7 +2,7 @@
 
 Layout under a store root::
 
-    <root>/<set>/snapshot=<n>/      one folder per snapshot, never overwritten
+    <root>/<set>/snapshot=<n>-<id>/ one folder per snapshot, never overwritten
     <root>/_manifest/version=<v>/   one row per set: kind, snapshot, path, last batch id
 
 A new snapshot is written to a fresh folder first; the manifest version naming
@@ -13,8 +13,10 @@ union per property, so re-applying a load changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ class SnapshotStore:
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA + ", version long").json(f"{self.root}/_manifest")
             top = m.agg(F.max("version")).first()[0]
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         if top is None:
             return []
@@ -80,7 +84,7 @@ class SnapshotStore:
                 new = merge_entities(both, keys) if kind == "entity" else merge_edges(both, keys)
             else:
                 new = load
-            path = f"{name}/snapshot={v}"
+            path = f"{name}/snapshot={v}-{uuid.uuid4().hex}"  # a load that stopped before its manifest leaves a folder behind
             targets.append((new, f"{self.root}/{path}"))
             rows[name] = {"set_name": name, "kind": kind, "path": path, "snapshot": v}
         write_all(targets)

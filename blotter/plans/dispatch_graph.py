@@ -162,6 +162,11 @@ def dispatch_graph(spark: SparkSession, base: str, out: str | None = None) -> Da
     return write_graph(spark, graph, root, extra={"rejects": rejects})
 
 
+def typed(df: DataFrame, types: dict[str, Column]) -> DataFrame:
+    """Every column of a table: those in ``types`` by their expression, other text trimmed with blanks as null."""
+    return df.select(*(types.get(c, clean(c) if kind == "string" else F.col(c)).alias(c) for c, kind in df.dtypes))
+
+
 def dispatch_mirror(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF, days: int = 90,
                     out: str | None = None) -> DataFrame:
     """Typed, keyed copies of all staff and the last ``days`` of calls, unit assignments and persons.
@@ -181,20 +186,13 @@ def dispatch_mirror(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF,
     kept_calls = calls.filter(F.col("call_wall") >= cutoff_day)
     kept_units = units.filter(F.col("rcvd_wall") >= cutoff_day)
     recent = calls.filter(F.col("call_wall") > cutoff).select("Dis_ID")
-    kept_persons = persons.join(recent, "Dis_ID", "left_semi")
+    kept_persons = persons.join(recent, "Dis_ID", "left_semi").select(persons.columns)
+    moment = lambda name: instant_of(wall(name))
     tables = {
-        "staff": (staff.select("SystemUserId", officer_id("OfficerId").alias("officer_id"), clean("Title").alias("title"),
-                               clean("ORI").alias("ori"), officer_id("EmployeeId").alias("employee_id"),
-                               clean("FirstName").alias("first_name"), clean("LastName").alias("last_name")), "SystemUserId"),
-        "calls": (kept_calls.select("Dis_ID", clean("Dis_No").alias("dis_no"), instant_of(F.col("call_wall")).alias("call_time"),
-                                    clean("TYPE_ID").alias("type_id"), numbers.strict_int("Priority").alias("priority"),
-                                    clean("ZONE_ID").alias("zone_id"), "upsize_ts"), "Dis_ID"),
-        "units": (kept_units.select("Dispatch_Type_ID", "Dis_ID", clean_upper("Unit").alias("unit"),
-                                    officer_id("OfficerID").alias("officer_id"),
-                                    instant_of(F.col("rcvd_wall")).alias("received"),
-                                    instant_of(wall("TimeDisp")).alias("dispatched"),
-                                    instant_of(wall("TimeComp")).alias("completed")), "Dispatch_Type_ID"),
-        "persons": (kept_persons.select("ID", "Dis_ID", clean_collapsed("OName").alias("name"), "upsize_ts"), "ID"),
+        "staff": (typed(staff, {c: officer_id(c) for c in ("OfficerId", "EmployeeId")}), "SystemUserId"),
+        "calls": (typed(kept_calls.drop("call_wall"), {"CFS_DateTimeJanet": moment("CFS_DateTimeJanet"), "Priority": numbers.strict_int("Priority")}), "Dis_ID"),
+        "units": (typed(kept_units.drop("rcvd_wall"), {"OfficerID": officer_id("OfficerID")} | {c: moment(c) for c in ("Timercvd", "TimeDisp", "TimeEnroute", "TimeArr", "TimeComp")}), "Dispatch_Type_ID"),
+        "persons": (typed(kept_persons, {"OName": clean_collapsed("OName")}), "ID"),
     }
     counts = None
     for name, (df, key) in tables.items():

@@ -12,9 +12,7 @@ scored on the rest.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -96,21 +94,21 @@ def _side(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}_{c}") if c != "mni" else F.col(c) for c in df.columns])
 
 
-def labelled_pairs(jail: DataFrame, dispatch: DataFrame, per_bucket: int = 50_000) -> DataFrame:
+def labelled_pairs(jail: DataFrame, dispatch: DataFrame, buckets: int = 64) -> DataFrame:
     """Positive and negative (jail, dispatch) record pairs with ``label``, one of each per shared person number."""
     j, d = canonical(jail), canonical(dispatch)
     shared = j.select("mni").join(d.select("mni"), "mni")
-    n = shared.count()
-    buckets = max(1, math.ceil(n / per_bucket))
     h = F.xxhash64("mni")
     ranked = shared.select("mni", F.pmod(h, F.lit(buckets)).alias("bucket"), h.alias("h"))
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("h", "mni")))
+    ranked = ranked.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
     left = _side(j, "l").join(ranked, "mni")
     right = _side(d, "r").withColumnRenamed("mni", "r_mni").join(
-        ranked.select(F.col("mni").alias("r_mni"), "bucket", "rank"), "r_mni")
-    positives = left.join(right.drop("bucket", "rank"), F.col("mni") == F.col("r_mni")).withColumn("label", F.lit(1.0))
-    negatives = (left.join(right.withColumn("rank", F.col("rank") - 1), ["bucket", "rank"])
-                 .withColumn("label", F.lit(0.0)))
+        ranked.select(F.col("mni").alias("r_mni"), "bucket", "rank", "size"), "r_mni")
+    positives = left.join(right.drop("bucket", "rank", "size"), F.col("mni") == F.col("r_mni")).withColumn("label", F.lit(1.0))
+    # Each person meets the next one of the bucket, the last one the first.
+    negatives = (left.join(right.withColumn("rank", F.when(F.col("rank") == 1, F.col("size")).otherwise(F.col("rank") - 1)).drop("size"), ["bucket", "rank"])
+                 .where("mni != r_mni").withColumn("label", F.lit(0.0)))
     cols = ["mni", "r_mni", "l_last", "l_first", "l_dob", "l_sex", "r_last", "r_first", "r_dob", "r_sex", "label"]
     return positives.select(*cols).unionByName(negatives.select(*cols))
 
@@ -127,7 +125,8 @@ def person_match_model(spark: SparkSession, base: str, train_share: float = 0.8)
                              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
                      ).fit(pairs.filter(is_train))
     model.write().save(f"{root}/model")
-    held_out = model.transform(pairs.filter(~is_train))
+    # The fitted model holds its training session, which tasks can't take; the saved one does not.
+    held_out = PipelineModel.load(f"{root}/model").transform(pairs.filter(~is_train))
     from pyspark.ml.functions import vector_to_array
 
     return held_out.select(F.col("mni").alias("left_id"), F.col("r_mni").alias("right_id"), "label",

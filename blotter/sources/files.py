@@ -15,6 +15,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
     "enforceSchema": "false",
+    "nullValue": "\u0001",  # no cell holds it, so empty text stays apart from null
 }
 
 

@@ -29,9 +29,15 @@ def merge_newest(store: SnapshotStore, set_name: str, batch: DataFrame, key: str
 
 
 def stream_table(spark: SparkSession, folder: str, table_file: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table file (or every file matching a glob) in ``folder`` read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table_file}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_file)
+    """A Parquet table in ``folder``, one file or a folder of part files, read as a stream."""
+    path = f"{folder.rstrip('/')}/{table_file}"
+    table = spark.read.parquet(path)
+    own = {name.rsplit("/", 2)[-2] for name in table.inputFiles()}  # the folder that the data files stand in
+    reader = spark.readStream.schema(table.schema)
+    if own == {table_file}:
+        folder = path
+    else:
+        reader = reader.option("pathGlobFilter", table_file)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
