@@ -14,7 +14,7 @@ others are joined, so neither a hot word nor a large vocabulary strains one task
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,7 @@ def grams_of(spelled: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def context_counts(vocabulary: DataFrame) -> DataFrame:
-    """(size, context, following, counts, total) for every context above ``SHARE`` of all bytes, the empty one included."""
+    """(size, context, total, bytes, counts), by size, for every context above ``SHARE`` of all bytes, the empty one included."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,29 +93,37 @@ def context_counts(vocabulary: DataFrame) -> DataFrame:
     each = each.groupBy("m.size", F.col("code").bitwiseAND(F.col("m.mask")).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
     totals = each.groupBy("size", "context").agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("byte", "n"))).alias("next"))  # at most 256
     least = vocabulary.agg(F.coalesce(F.sum(F.col("n") * (F.octet_length("word") + 1)), F.lit(0))).first()[0] * SHARE
-    return totals.where(F.col("total") >= least)
+    totals = totals.where(F.col("total") >= least)
+    return totals.select("size", "context", "total", F.col("next.byte").alias("bytes"), F.col("next.n").alias("counts")).orderBy("size")
 
 
 class SuffixTree:
     """States of kept contexts with smoothed next-byte distributions in log10."""
 
-    def __init__(self, contexts: list):
+    def __init__(self, contexts: Iterable):
+        """``contexts`` come in order of their size, so only the distributions one byte shorter are held beside the states."""
         self.states: dict[bytes, np.ndarray] = {}
-        full: dict[bytes, np.ndarray] = {b"": np.full(256, 1 / 256)}  # of dropped contexts too: longer ones refer to them
-        for row in sorted(contexts, key=lambda r: (r["size"], r["context"])):
-            name = (row["context"] % (1 << 64)).to_bytes(8, "little")[1 : row["size"] + 1][::-1]
-            if name[:1] == b"\x00":
+        uniform = np.full(256, 1 / 256)
+        shorter_ones: dict[bytes, np.ndarray] = {}
+        longer_ones: dict[bytes, np.ndarray] = {}  # of dropped contexts too: longer ones refer to them
+        size = 0
+        for row in contexts:
+            if row["size"] > size:
+                size, shorter_ones, longer_ones = row["size"], longer_ones, {}
+            name = (row["context"] % (1 << 64)).to_bytes(8, "little")[1 : size + 1][::-1]
+            shorter = shorter_ones.get(name[1:]) if name else uniform
+            if name[:1] == b"\x00" or shorter is None:
                 continue  # the same as a shorter one that starts the word
-            shorter = full[name[1:]] if name else full[b""]
             counts = np.zeros(256)
-            counts[[x["byte"] for x in row["next"]]] = [x["n"] for x in row["next"]]
-            unseen = len(row["next"])  # as likely as a byte that is new in this context
-            full[name] = (counts + unseen * shorter) / (row["total"] + unseen)
-            if not name or (counts * np.log2(full[name] / shorter)).sum() >= LEAST_GAIN:
-                self.states[name] = full[name]
+            counts[row["bytes"]] = row["counts"]
+            unseen = len(row["bytes"])  # as likely as a byte that is new in this context
+            own = (counts + unseen * shorter) / (row["total"] + unseen)
+            if not name or (counts * np.log2(own / shorter)).sum() >= LEAST_GAIN:
+                self.states[name] = np.log10(own).astype("f4")
+                longer_ones[name] = own.astype("f4")
             else:
-                full[name] = shorter
-        self.states = {name: np.log10(p).astype("f4") for name, p in (self.states or full).items()}
+                longer_ones[name] = shorter
+        self.states.setdefault(b"", np.log10(uniform).astype("f4"))
 
     def word_score(self, word: bytes) -> float:
         """log10 of the probability that a space is followed by the word and its end."""
@@ -174,7 +182,7 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT)
     frequent = {bytes(r.word): r.n for r in top.toLocalIterator()} | {END: 0 if not size.tokens else ends.first().n}
-    sent = spark.sparkContext.broadcast((SuffixTree(context_counts(vocabulary).collect()), frequent))  # both of bounded size
+    sent = spark.sparkContext.broadcast((SuffixTree(context_counts(vocabulary).toLocalIterator()), frequent))  # both of bounded size
 
     added = "n_tokens long, score double, __base double, n_known long, __others array<long>"
     scored = documents.drop("train_tokens", "base_score").withColumn("__row", F.monotonically_increasing_id())
