@@ -94,6 +94,9 @@ def with_next(documents: DataFrame) -> DataFrame:
     first = F.min("group").over(Window.partitionBy(F.lit(0)))
     tops = documents.select(F.coalesce(F.expr(f"(doc_id - {span.low or 0}) div {width}"), F.lit(-1)).alias("group"), "doc_id")
     tops = tops.groupBy("group").agg(F.max("doc_id").alias("top")).select("group", "top", F.coalesce(F.lead("group").over(order), first).alias("above"))
+    folder = new_run_dir(documents.sparkSession, "groups")
+    tops.write.parquet(folder)  # read again, its size is known, and the texts need no shuffle for a small table
+    tops = documents.sparkSession.read.parquet(folder)
     # The top of each group also stands at the end of the group above it.
     seats = F.when(F.col("doc_id").eqNullSafe(F.col("top")), F.array(F.struct(F.col("group").alias("at"), F.lit(False).alias("guest")), F.struct(F.col("above").alias("at"), F.lit(True).alias("guest"))))
     seated = known.join(tops, "group").withColumn("seat", F.explode(F.coalesce(seats, F.array(F.struct(F.col("group").alias("at"), F.lit(False).alias("guest"))))))
