@@ -1,40 +1,44 @@
-"""Language-model scores by a probabilistic suffix tree.
-
-The tree predicts a text's bytes word by word. Its states are variable-length contexts within a
-word: a context is kept if it is frequent enough and its next-byte distribution diverges from that
-of the context one byte shorter. Each distribution is smoothed with its shorter context's, and a
-byte is scored in the state of the longest kept suffix. Spark counts words and contexts over the
-whole training corpus; only contexts above a fixed share of all bytes reach the driver, so the
-tree's size has a bound.
-
-Beside it stands a word-frequency score. Counts of the most frequent words go to every task, all
-others are joined, so neither a hot word nor a large vocabulary strains one task.
+"""Language-model scores by a probabilistic suffix tree over words.
+
+A state of the tree is a context of up to two words (a text's start counts as one). A context is
+kept if the words that follow it diverge from what the context one word shorter predicts. Its
+distribution is smoothed with the shorter context's, and each word is scored in the state of the
+longest kept suffix before it.
+
+The tree grows with the corpus and stays distributed: it is a table of grams (a context and a word),
+each with the amount that it adds to a text's score, so a score is a sum of looked-up amounts. Only
+the alphabet is bounded: the most frequent words have codes, all others end a context. The most
+frequent grams go to every task with a filter of fixed size that tells which others can be in the
+table; what is left is joined, so neither a hot gram nor a large tree strains one task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed, words
 from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
-DEPTH = 7
-# Contexts below this share of all bytes are no states: at most DEPTH / SHARE states.
-SHARE = 2e-6
 # Least gain of a state over its shorter context, in bits over all of its occurrences.
 LEAST_GAIN = 10.0
-# The text's end follows the last word's space as a byte that UTF-8 never has.
-END = b"\xff"
-# Words whose counts every task holds, and entries that a task keeps at a time.
-FREQUENT, HELD = 150_000, 400_000
+# What each follower's count gives to words that did not follow.
+DISCOUNT = 0.5
+# A text's start and end: bytes that UTF-8 never has. Codes 1 and 2; 0 stands for all words without one.
+START, END = b"\xfe", b"\xff"
+# Words with codes of CODE_BITS bits, grams that every task holds, and entries that a task counts at a time.
+FREQUENT, HOT, HELD = 150_000, 300_000, 4_000_000
+CODE_BITS = 18
+PAIR = 1 << 2 * CODE_BITS
+# Slots of the filter: 32 MB of bits. It lets more through as the tree grows, but never drops a gram.
+SLOTS, PAGE = 268_435_399, 1 << 15
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -51,119 +55,122 @@ def word_counts(documents: DataFrame) -> DataFrame:
         for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 held.update(words(text))
-            if len(held) > HELD:
+            if len(held) > HELD // 10:
                 yield flush()
         yield flush()
 
     return documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def grams_of(spelled: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of every byte of the words and the space behind, with up to ``DEPTH`` bytes before; and their counts.
+def word_key(word: bytes) -> int:
+    """A negative key for a word without a code; grams have positive ones."""
+    return -1 - (xxhash.xxh3_64_intdigest(word) >> 1)
 
-    A code's lowest byte is the predicted one, the next its neighbour to the left, and so on; it is
-    zero beyond the space before the word.
-    """
-    data = np.frombuffer(b"".join(b" " + w + (b"" if w == END else b" ") for w in spelled), np.uint8)
-    lengths = np.array([len(w) + 2 - (w == END) for w in spelled])
-    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    place = np.arange(len(data))
-    codes = data.astype(np.uint64)
-    for k in range(1, DEPTH + 1):
-        before = place - k
-        codes |= np.where(before >= starts, data[np.maximum(before, 0)], 0).astype(np.uint64) << np.uint64(8 * k)
-    inner = place > starts
-    found, at = np.unique(codes[inner], return_inverse=True)
-    return found, np.bincount(at, np.repeat(counts, lengths)[inner], len(found)).astype(np.int64)
-
-
-def context_counts(vocabulary: DataFrame) -> DataFrame:
-    """(size, context, total, bytes, counts), by size, for every context above ``SHARE`` of all bytes, the empty one included."""
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found, n = grams_of(batch.column(0).to_pylist(), batch.column(1).to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["code", "n"])
-
-    grams = vocabulary.mapInArrow(code, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    masks = [((1 << 8 * (k + 1)) - 1) & ~255 for k in range(DEPTH + 1)]
-    masks = F.array(*(F.struct(F.lit(k).alias("size"), F.lit(m - (1 << 64) if m >> 63 else m).alias("mask")) for k, m in enumerate(masks)))
-    each = grams.select("code", "n", F.explode(masks).alias("m"))
-    each = each.groupBy("m.size", F.col("code").bitwiseAND(F.col("m.mask")).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-    totals = each.groupBy("size", "context").agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("byte", "n"))).alias("next"))  # at most 256
-    least = vocabulary.agg(F.coalesce(F.sum(F.col("n") * (F.octet_length("word") + 1)), F.lit(0))).first()[0] * SHARE
-    totals = totals.where(F.col("total") >= least)
-    return totals.select("size", "context", "total", F.col("next.byte").alias("bytes"), F.col("next.n").alias("counts")).orderBy("size")
-
-
-class SuffixTree:
-    """States of kept contexts with smoothed next-byte distributions in log10."""
-
-    def __init__(self, contexts: Iterable):
-        """``contexts`` come in order of their size, so only the distributions one byte shorter are held beside the states."""
-        self.states: dict[bytes, np.ndarray] = {}
-        uniform = np.full(256, 1 / 256)
-        shorter_ones: dict[bytes, np.ndarray] = {}
-        longer_ones: dict[bytes, np.ndarray] = {}  # of dropped contexts too: longer ones refer to them
-        size = 0
-        for row in contexts:
-            if row["size"] > size:
-                size, shorter_ones, longer_ones = row["size"], longer_ones, {}
-            name = (row["context"] % (1 << 64)).to_bytes(8, "little")[1 : size + 1][::-1]
-            shorter = shorter_ones.get(name[1:]) if name else uniform
-            if name[:1] == b"\x00" or shorter is None:
-                continue  # the same as a shorter one that starts the word
-            counts = np.zeros(256)
-            counts[row["bytes"]] = row["counts"]
-            unseen = len(row["bytes"])  # as likely as a byte that is new in this context
-            own = (counts + unseen * shorter) / (row["total"] + unseen)
-            if not name or (counts * np.log2(own / shorter)).sum() >= LEAST_GAIN:
-                self.states[name] = np.log10(own).astype("f4")
-                longer_ones[name] = own.astype("f4")
-            else:
-                longer_ones[name] = shorter
-        self.states.setdefault(b"", np.log10(uniform).astype("f4"))
-
-    def word_score(self, word: bytes) -> float:
-        """log10 of the probability that a space is followed by the word and its end."""
-        text, score, states = b" " + word + (b"" if word == END else b" "), 0.0, self.states
-        for i in range(1, len(text)):
-            at = max(i - DEPTH, 0)
-            while (state := states.get(text[at:i])) is None:
-                at += 1
-            score += state[text[i]]
-        return float(score)
-
-
-class WordScores(dict):
-    """Place of each met word in growing lists: tree score, count or -1 if not at hand, and digest."""
-
-    def __init__(self, tree: SuffixTree, frequent: dict[bytes, int]):
-        self.tree, self.frequent, self.rows = tree, frequent, []
+
+class Codes(dict):
+    """Codes of the frequent words, negative keys of all others."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self.rows)
-        self.rows.append((self.tree.word_score(word), self.frequent.get(word, -1), xxhash.xxh3_64_intdigest(word)))
-        return place
+        return word_key(word)
+
+    def of(self, text: str | None) -> np.ndarray:
+        return np.array([1, *map(self.__getitem__, words(text)), 2], np.int64)
+
+
+def grams(codes: np.ndarray) -> np.ndarray:
+    """Keys of all runs of two and three coded words; a key's lowest bits are the last word."""
+    pairs = codes[1:] | codes[:-1] << CODE_BITS
+    coded = (codes[1:] > 0) & (codes[:-1] > 0)
+    triples = pairs[1:] | codes[:-2] << 2 * CODE_BITS
+    return np.concatenate([pairs[coded], triples[coded[1:] & coded[:-1]]])
+
+
+def gram_counts(documents: DataFrame, codes) -> DataFrame:
+    """(key, n) of grams that occur more than once, summed in each task first; ``codes`` is a broadcast ``Codes``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+        for batch in slices(batches):
+            for text in batch.column(0).to_pylist():
+                held.append(grams(codes.value.of(text)))
+                size += len(held[-1])
+                if size > HELD:
+                    yield flush()
+                    size = 0
+        yield flush()
+
+    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+
+
+def states(rows: DataFrame, shorter: DataFrame, suffix_bits: int) -> DataFrame:
+    """Grams (key, n) with their word's log10 probability ``p``, and what decides it.
+
+    ``shorter`` has the same columns for grams one word shorter. ``context`` is the key without its
+    word, ``back`` the log10 share that the context leaves to the shorter one (0 if it is no state),
+    ``step`` what the gram adds to the score beyond that share. A context has at most as many rows
+    as there are codes.
+    """
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before"))
+    totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
+    rows = rows.withColumn("suffix", F.col("key").bitwiseAND(F.lit((1 << suffix_bits) - 1))).join(suffixes, "suffix")
+    rows = rows.withColumn("context", F.shiftright("key", CODE_BITS)).join(totals, "context")
+    own = Window.partitionBy("context")
+    left = F.col("total") - F.sum("n").over(own)
+    rows = rows.withColumn("left", left).withColumn("share", (F.col("left") + DISCOUNT * F.count("n").over(own)) / F.col("total"))
+    inner = F.log10((F.col("n") - DISCOUNT) / F.col("total") + F.col("share") * F.pow(F.lit(10.0), "before"))
+    rows = rows.withColumn("inner", inner)
+    gain = F.sum(F.col("n") * (F.col("inner") - F.col("before"))).over(own) + F.col("left") * F.log10("share")
+    rows = rows.withColumn("state", gain >= LEAST_GAIN * float(np.log10(2)))
+    return rows.select(
+        "key",
+        "n",
+        "context",
+        F.when(F.col("state"), F.col("inner")).otherwise(F.col("before")).alias("p"),
+        F.when(F.col("state"), F.log10("share")).otherwise(0.0).alias("back"),
+        F.when(F.col("state"), F.col("inner") - F.col("before") - F.log10("share")).otherwise(0.0).alias("step"),
+    )
+
+
+def shares(rows: DataFrame) -> DataFrame:
+    """(key, back) of every context that is a state."""
+    return rows.where("back != 0").groupBy(F.col("context").alias("key")).agg(F.any_value("back").alias("back"))
+
+
+class Scorer:
+    """Scores texts as far as the tables that every task holds reach."""
+
+    def __init__(self, codes: Codes, counts: np.ndarray, backs: np.ndarray, hot: tuple[np.ndarray, np.ndarray], pages: dict[int, bytes]):
+        self.codes, self.counts, self.backs = codes, counts, backs
+        order = np.argsort(hot[0])
+        self.keys, self.amounts = np.append(hot[0][order], np.iinfo(np.int64).max), np.append(hot[1][order], 0.0)
+        self.bits = np.zeros((SLOTS // PAGE + 1, PAGE // 8), np.uint8)
+        for page, bits in pages.items():
+            self.bits[page] = np.frombuffer(bits, np.uint8)
+        self.bits = self.bits.ravel()
 
     def of(self, texts: list[str | None]) -> list[list]:
-        """For each text: tokens, tree score, counts of its frequent words, and digests of all others."""
-        if len(self.rows) > HELD:
-            self.clear()
-            self.rows.clear()
-        places = [list(map(self.__getitem__, [*words(t), END])) for t in texts]
-        scores = np.array([r[0] for r in self.rows])
-        counts = np.array([r[1] for r in self.rows], np.int64)
-        digests = np.array([r[2] for r in self.rows], np.uint64).view(np.int64)
-        held = [counts[p] for p in places]
-        return [
-            [len(p) for p in places],
-            [float(scores[p].sum()) for p in places],
-            [float(np.log10(c[c >= 0] + 0.5).sum()) for c in held],
-            [int((c > 0).sum()) for c in held],
-            [digests[p][c < 0] for p, c in zip(places, held)],
-        ]
+        """For each text: tokens, score by frequent words, how many of them are known, gain by contexts, keys to look up."""
+        found = []
+        for text in texts:
+            codes = self.codes.of(text)
+            coded = codes[1:][codes[1:] > 0]
+            counts = self.counts[coded]
+            keys = grams(codes)
+            at = np.searchsorted(self.keys, keys)
+            hit = self.keys[at] == keys
+            gain = self.amounts[at[hit]].sum() + self.backs[coded].sum() + self.backs[1]
+            keys = keys[~hit]
+            slots = keys % SLOTS
+            keys = keys[self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0]
+            found.append((len(codes) - 1, float(np.log10(counts + 0.5).sum()), int((counts > 0).sum()), float(gain), np.append(keys, codes[codes < 0])))
+        return [list(column) for column in zip(*found)] if found else [[]] * 5
 
 
 def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -171,38 +178,66 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     Added are ``n_tokens`` (words and one end), ``n_known`` (of these seen in training),
     ``train_tokens``, ``base_score`` (word frequencies alone) and ``score`` (the tree), both log10
-    probabilities. Null and empty texts have the end alone. Without training texts every byte is
-    equally likely. Every row stays; columns of the same names are replaced.
+    probabilities; words never seen in training count as one unknown word. Null and empty texts have
+    the end alone. Without training texts both scores are 0. Every row stays; columns of the same
+    names are replaced.
     """
     spark = documents.sparkSession
+    sc = spark.sparkContext
     folder = new_run_dir(spark, "language_model")
-    ends = training.agg(F.count(F.lit(1)).alias("n")).select(F.lit(END).alias("word"), "n").where("n > 0")
-    word_counts(training).union(ends).write.parquet(f"{folder}/vocabulary")
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    n_texts = training.count()
+    ends = spark.createDataFrame([(END, n_texts)] if n_texts else [], "word binary, n long")
+    vocabulary = staged(word_counts(training).union(ends), "vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    frequent = {bytes(r.word): r.n for r in top.toLocalIterator()} | {END: 0 if not size.tokens else ends.first().n}
-    sent = spark.sparkContext.broadcast((SuffixTree(context_counts(vocabulary).toLocalIterator()), frequent))  # both of bounded size
-
-    added = "n_tokens long, score double, __base double, n_known long, __others array<long>"
-    scored = documents.drop("train_tokens", "base_score").withColumn("__row", F.monotonically_increasing_id())
-    scored = with_computed(scored, "text", added, lambda: WordScores(*sent.value).of)
-    kept = [c for c in documents.columns if c not in ("n_tokens", "score", "n_known", "train_tokens", "base_score", "text")]
-    scored.select(*(f"`{c}`" for c in kept), "__row", "n_tokens", "score", "__base", "n_known", "__others").write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-
-    rare = vocabulary.select(F.expr("n").alias("__n"), "word")
-    rare = with_computed(rare, "word", "__digest long", lambda: lambda found: [np.array([[xxhash.xxh3_64_intdigest(w) for w in found]], np.uint64).view(np.int64)[0]])
-    others = scored.select("__row", F.explode("__others").alias("__digest")).join(rare.select("__digest", "__n"), "__digest", "left")
-    others = others.groupBy("__row").agg(F.sum(F.log10(F.coalesce("__n", F.lit(0)) + 0.5)).alias("__more"), F.count("__n").alias("__seen"))
-    whole = float(np.log10(size.tokens + 0.5 * (size.words + 1)))
+    whole = size.tokens + 0.5 * (size.words + 1)
+
+    top = vocabulary.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()  # of bounded size
+    codes = Codes({START: 1, END: 2} | {w: i for i, w in enumerate(top["word"].to_pylist(), 3)})
+    counts = np.concatenate([[0, n_texts, n_texts], top["n"].to_numpy()]).astype(np.int64)
+    alphabet = pa.table({"key": np.arange(1, len(counts)), "n": counts[1:], "p": np.log10((counts[1:] + 0.5) / whole)})
+    alphabet = staged(spark.createDataFrame(alphabet), "alphabet")
+
+    counted = staged(gram_counts(training, sc.broadcast(codes)), "grams")
+    pairs = staged(states(counted.where(F.col("key") < PAIR), alphabet, CODE_BITS), "pairs")
+    triples = staged(states(counted.where(F.col("key") >= PAIR), pairs, 2 * CODE_BITS), "triples")
+    steps = pairs.join(shares(triples).withColumnRenamed("back", "later"), "key", "left")
+    steps = steps.select("key", "n", (F.col("step") + F.coalesce("later", F.lit(0.0))).alias("amount")).union(triples.select("key", "n", "step"))
+    steps = staged(steps.where("amount != 0"), "steps")
+
+    hot = steps.orderBy(F.desc("n"), "key").limit(HOT).toArrow()
+    slot = F.col("key") % SLOTS
+    pages = steps.groupBy(F.floor(slot / PAGE).alias("page")).agg(F.bitmap_construct_agg(slot % PAGE).alias("bits"))
+    pages = {r.page: bytes(r.bits) for r in pages.toLocalIterator()}  # at most SLOTS bits
+    backs = np.zeros(len(counts))
+    for r in shares(pairs).toLocalIterator():  # at most one for each code
+        backs[r.key] = r.back
+    sent = sc.broadcast((codes, counts, backs, (hot["key"].to_numpy(), hot["amount"].to_numpy()), pages))
+
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = [f"`{c}`" for c in documents.columns if c not in (*added, "text")]
+    scored = documents.select(*kept, "text", F.monotonically_increasing_id().alias("__row"))
+    scored = with_computed(scored, "text", "n_tokens long, __base double, __known long, __gain double, __keys array<long>", lambda: Scorer(*sent.value).of)
+    scored = staged(scored.drop("text"), "scored")
+
+    rare = with_computed(vocabulary, "word", "key long", lambda: lambda found: [[word_key(w) for w in found]])
+    table = steps.select("key", F.lit(None).cast("long").alias("count"), "amount").union(rare.select("key", "n", F.lit(0.0)))
+    others = scored.select("__row", F.explode("__keys").alias("key")).join(table, "key", "left").groupBy("__row")
+    others = others.agg(
+        F.sum(F.when(F.col("key") < 0, F.log10(F.coalesce("count", F.lit(0)) + 0.5))).alias("more"), F.count("count").alias("seen"), F.sum("amount").alias("gain")
+    )
+    base = F.col("__base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
     return scored.join(others, "__row", "left").select(
-        *(f"`{c}`" for c in kept),
+        *kept,
         "n_tokens",
-        (F.col("n_known") + F.coalesce("__seen", F.lit(0))).alias("n_known"),
+        (F.col("__known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
-        (F.col("__base") + F.coalesce("__more", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + F.col("__gain") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 

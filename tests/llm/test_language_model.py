@@ -1,3 +1,4 @@
+import math
 import os
 import re
 import zlib
@@ -6,36 +7,82 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from blotter.llm.language_model import SuffixTree, context_counts, document_scores, with_scores, word_counts
+from blotter.llm.language_model import DISCOUNT, LEAST_GAIN, document_scores, with_scores
 
 
-def test_documents(spark, sf01):
+def split(text):
+    return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) + [None]
+
+
+def plain_scores(training, texts):
+    """Scores by a tree held in dictionaries."""
+    counts = [Counter(), Counter(), Counter()]
+    for text in training:
+        tokens = ["start"] + split(text)
+        for k in range(3):
+            counts[k].update(tuple(tokens[i : i + k + 1]) for i in range(len(tokens) - k))
+    known = {g[0]: n for g, n in counts[0].items() if g[0] != "start"}
+    whole = sum(known.values()) + 0.5 * (len(known) + 1)
+    kept: dict = {}
+
+    def chance(context, word):
+        if not context:
+            return (known.get(word, 0) + 0.5) / whole
+        shorter = chance(context[1:], word)
+        if context not in kept:
+            return shorter
+        own, total, share = kept[context]
+        return (own[word] - DISCOUNT) / total + share * shorter if word in own else share * shorter
+
+    for k in (1, 2):
+        following: dict = {}
+        for g, n in counts[k].items():
+            if n > 1:
+                following.setdefault(g[:-1], {})[g[-1]] = n
+        level = {}
+        for context, own in following.items():
+            total = counts[k - 1][context]
+            left = total - sum(own.values())
+            share = (left + DISCOUNT * len(own)) / total
+            gain = left * math.log2(share)
+            for word, n in own.items():
+                before = chance(context[1:], word)
+                gain += n * math.log2(((n - DISCOUNT) / total + share * before) / before)
+            if gain >= LEAST_GAIN:
+                level[context] = (own, total, share)
+        kept |= level
+    found = []
+    for text in texts:
+        tokens = ["start"] + split(text)
+        found.append(sum(math.log10(chance(tuple(tokens[max(i - 2, 0) : i]), tokens[i])) for i in range(1, len(tokens))))
+    assert any(len(c) == 2 for c in kept)
+    return found
+
+
+@pytest.mark.parametrize("hot", [300_000, 50])
+def test_documents(spark, sf01, monkeypatch, hot):
+    """With few frequent grams at hand, the join gives the same."""
+    monkeypatch.setattr("blotter.llm.language_model.HOT", hot)
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).collect()}
-    tokens = {i: re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [None] for i, t in texts.items()}
-    counts = Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1 for w in ws)
+    training = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1]
+    counts = Counter(w for t in training for w in split(t))
     total = sum(counts.values())
     rows = document_scores(spark, sf01).collect()
     assert len(rows) == len(texts)
-    for r in rows:
-        own = tokens[r.doc_id]
+    for r, expected in zip(rows, plain_scores(training, [texts[r.doc_id] for r in rows])):
+        own = split(texts[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own))
+        assert r.score == pytest.approx(expected)
     held = [r for r in rows if r.held_out]
-    # The tree is a proper distribution over all spellings, word frequencies with a constant for unseen words are not.
-    assert sum(r.score for r in held) > 1.15 * sum(r.base_score for r in held)
-    uniform = sum(-np.log10(256) * (len((texts[r.doc_id] or "").encode()) + 2) for r in held)
-    assert sum(r.score for r in held) > 0.5 * uniform
-
-
-def test_next_bytes_sum_to_one(spark):
-    df = spark.createDataFrame([("banana band ban",), ("an apple",), (None,)], "text string")
-    tree = SuffixTree(context_counts(word_counts(df)).collect())
-    assert all(abs((10.0 ** p.astype("f8")).sum() - 1) < 1e-4 for p in tree.states.values())
+    assert sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
 
 
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 3), (1, None, 3), (None, "A a", 3), (4, "a " * 9000, 3)], "doc_id long, text string, score int")
-    for training in (df, df.limit(0)):
-        rows = with_scores(df, training).collect()
-        assert sorted(r.n_tokens for r in rows) == [1, 1, 3, 9001]
-        assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
+    rows = with_scores(df, df).collect()
+    assert sorted(r.n_tokens for r in rows) == [1, 1, 3, 9001]
+    assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
+    rows = with_scores(df, df.limit(0)).collect()
+    assert sorted(r.n_tokens for r in rows) == [1, 1, 3, 9001]
+    assert all(abs(r.score) < 1e-6 and r.score == r.base_score for r in rows)
