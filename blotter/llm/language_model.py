@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed, words
+from blotter.llm.key_filter import key_filter, possible
 from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
@@ -34,11 +35,9 @@ DISCOUNT = 0.5
 # A text's start and end: bytes that UTF-8 never has. Codes 1 and 2; 0 stands for all words without one.
 START, END = b"\xfe", b"\xff"
 # Words with codes of CODE_BITS bits, grams that every task holds, and entries that a task counts at a time.
-FREQUENT, HOT, HELD = 150_000, 300_000, 4_000_000
+FREQUENT, HOT, HELD = 250_000, 300_000, 4_000_000
 CODE_BITS = 18
 PAIR = 1 << 2 * CODE_BITS
-# Slots of the filter: 32 MB of bits. It lets more through as the tree grows, but never drops a gram.
-SLOTS, PAGE = 268_435_399, 1 << 15
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -73,16 +72,41 @@ class Codes(dict):
     def __missing__(self, word: bytes) -> int:
         return word_key(word)
 
-    def of(self, text: str | None) -> np.ndarray:
-        return np.array([1, *map(self.__getitem__, words(text)), 2], np.int64)
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all texts behind each other, with starts and ends, and the text that each belongs to."""
+        found: list[int] = []
+        ends = [0]
+        for text in texts:
+            found.append(1)
+            found.extend(map(self.__getitem__, words(text)))
+            found.append(2)
+            ends.append(len(found))
+        return np.array(found, np.int64), np.repeat(np.arange(len(texts)), np.diff(ends))
+
 
+def grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of two and three coded words within a text, and the places of their last words.
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """Keys of all runs of two and three coded words; a key's lowest bits are the last word."""
+    A key's lowest bits are the last word.
+    """
+    context = (codes > 0) & (codes != 2)
+    pair = context[:-1] & (codes[1:] > 0)
+    triple = pair[1:] & context[:-2]
     pairs = codes[1:] | codes[:-1] << CODE_BITS
-    coded = (codes[1:] > 0) & (codes[:-1] > 0)
     triples = pairs[1:] | codes[:-2] << 2 * CODE_BITS
-    return np.concatenate([pairs[coded], triples[coded[1:] & coded[:-1]]])
+    return np.concatenate([pairs[pair], triples[triple]]), np.concatenate([np.flatnonzero(pair) + 1, np.flatnonzero(triple) + 2])
+
+
+def most_frequent(rows: DataFrame, most: int) -> DataFrame:
+    """Rows from the least count on (in steps of about 4 %) that at most ``most`` rows reach."""
+    step = F.floor(F.log2("n") * 16)
+    least, held = None, 0
+    for row in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 1,024
+        held += row["count"]
+        if held > most:
+            break
+        least = row.step
+    return rows.where(F.lit(False) if least is None else step >= least)
 
 
 def gram_counts(documents: DataFrame, codes) -> DataFrame:
@@ -98,12 +122,11 @@ def gram_counts(documents: DataFrame, codes) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
 
         for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                held.append(grams(codes.value.of(text)))
-                size += len(held[-1])
-                if size > HELD:
-                    yield flush()
-                    size = 0
+            held.append(grams(codes.value.of(batch.column(0).to_pylist())[0])[0])
+            size += len(held[-1])
+            if size > HELD:
+                yield flush()
+                size = 0
         yield flush()
 
     return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
@@ -119,8 +142,8 @@ def states(rows: DataFrame, shorter: DataFrame, suffix_bits: int) -> DataFrame:
     """
     suffixes = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before"))
     totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
-    rows = rows.withColumn("suffix", F.col("key").bitwiseAND(F.lit((1 << suffix_bits) - 1))).join(suffixes, "suffix")
-    rows = rows.withColumn("context", F.shiftright("key", CODE_BITS)).join(totals, "context")
+    rows = rows.join(suffixes, F.col("key").bitwiseAND(F.lit((1 << suffix_bits) - 1)) == F.col("suffix")).drop("suffix")
+    rows = rows.join(totals, F.shiftright("key", CODE_BITS) == F.col("context"))
     own = Window.partitionBy("context")
     left = F.col("total") - F.sum("n").over(own)
     rows = rows.withColumn("left", left).withColumn("share", (F.col("left") + DISCOUNT * F.count("n").over(own)) / F.col("total"))
@@ -146,31 +169,32 @@ def shares(rows: DataFrame) -> DataFrame:
 class Scorer:
     """Scores texts as far as the tables that every task holds reach."""
 
-    def __init__(self, codes: Codes, counts: np.ndarray, backs: np.ndarray, hot: tuple[np.ndarray, np.ndarray], pages: dict[int, bytes]):
-        self.codes, self.counts, self.backs = codes, counts, backs
-        order = np.argsort(hot[0])
-        self.keys, self.amounts = np.append(hot[0][order], np.iinfo(np.int64).max), np.append(hot[1][order], 0.0)
-        self.bits = np.zeros((SLOTS // PAGE + 1, PAGE // 8), np.uint8)
-        for page, bits in pages.items():
-            self.bits[page] = np.frombuffer(bits, np.uint8)
-        self.bits = self.bits.ravel()
+    def __init__(self, codes: Codes, counts: np.ndarray, backs: np.ndarray, keys: np.ndarray, amounts: np.ndarray, bits: np.ndarray):
+        self.codes, self.backs, self.bits = codes, backs, bits
+        self.known, self.logs = counts > 0, np.log10(counts + 0.5)
+        order = np.argsort(keys)
+        self.keys, self.amounts = np.append(keys[order], np.iinfo(np.int64).max), np.append(amounts[order], 0.0)
 
     def of(self, texts: list[str | None]) -> list[list]:
-        """For each text: tokens, score by frequent words, how many of them are known, gain by contexts, keys to look up."""
-        found = []
-        for text in texts:
-            codes = self.codes.of(text)
-            coded = codes[1:][codes[1:] > 0]
-            counts = self.counts[coded]
-            keys = grams(codes)
-            at = np.searchsorted(self.keys, keys)
-            hit = self.keys[at] == keys
-            gain = self.amounts[at[hit]].sum() + self.backs[coded].sum() + self.backs[1]
-            keys = keys[~hit]
-            slots = keys % SLOTS
-            keys = keys[self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0]
-            found.append((len(codes) - 1, float(np.log10(counts + 0.5).sum()), int((counts > 0).sum()), float(gain), np.append(keys, codes[codes < 0])))
-        return [list(column) for column in zip(*found)] if found else [[]] * 5
+        """For each text: tokens, score by coded words, how many of them are known, gain by contexts, keys to look up."""
+        codes, text = self.codes.of(texts)
+
+        def total(at: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(text[at], amounts, len(texts))
+
+        coded, rare = np.flatnonzero(codes > 1), np.flatnonzero(codes < 0)
+        contexts = np.flatnonzero(codes > 0)
+        keys, last = grams(codes)
+        place = np.searchsorted(self.keys, keys)
+        hit = self.keys[place] == keys
+        gain = total(contexts, self.backs[codes[contexts]]) + total(last[hit], self.amounts[place[hit]])
+        keys, last = keys[~hit], last[~hit]
+        open_ = possible(self.bits, keys)
+        keys, owner = np.append(keys[open_], codes[rare]), text[np.append(last[open_], rare)]
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
+        known = total(coded, self.known[codes[coded]]).astype(np.int64)
+        return [np.bincount(text, minlength=len(texts)) - 1, total(coded, self.logs[codes[coded]]), known, gain, np.split(keys[order], ends)]
 
 
 def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -196,7 +220,8 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     whole = size.tokens + 0.5 * (size.words + 1)
 
-    top = vocabulary.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()  # of bounded size
+    top = vocabulary.where(F.col("word") != F.lit(END))
+    top = most_frequent(top, FREQUENT).toArrow()
     codes = Codes({START: 1, END: 2} | {w: i for i, w in enumerate(top["word"].to_pylist(), 3)})
     counts = np.concatenate([[0, n_texts, n_texts], top["n"].to_numpy()]).astype(np.int64)
     alphabet = pa.table({"key": np.arange(1, len(counts)), "n": counts[1:], "p": np.log10((counts[1:] + 0.5) / whole)})
@@ -209,14 +234,11 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     steps = steps.select("key", "n", (F.col("step") + F.coalesce("later", F.lit(0.0))).alias("amount")).union(triples.select("key", "n", "step"))
     steps = staged(steps.where("amount != 0"), "steps")
 
-    hot = steps.orderBy(F.desc("n"), "key").limit(HOT).toArrow()
-    slot = F.col("key") % SLOTS
-    pages = steps.groupBy(F.floor(slot / PAGE).alias("page")).agg(F.bitmap_construct_agg(slot % PAGE).alias("bits"))
-    pages = {r.page: bytes(r.bits) for r in pages.toLocalIterator()}  # at most SLOTS bits
+    hot = most_frequent(steps, HOT).toArrow()
     backs = np.zeros(len(counts))
     for r in shares(pairs).toLocalIterator():  # at most one for each code
         backs[r.key] = r.back
-    sent = sc.broadcast((codes, counts, backs, (hot["key"].to_numpy(), hot["amount"].to_numpy()), pages))
+    sent = sc.broadcast((codes, counts, backs, hot["key"].to_numpy(), hot["amount"].to_numpy(), key_filter(steps.select("key"))))
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [f"`{c}`" for c in documents.columns if c not in (*added, "text")]
@@ -225,10 +247,13 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = staged(scored.drop("text"), "scored")
 
     rare = with_computed(vocabulary, "word", "key long", lambda: lambda found: [[word_key(w) for w in found]])
-    table = steps.select("key", F.lit(None).cast("long").alias("count"), "amount").union(rare.select("key", "n", F.lit(0.0)))
+    table = steps.select("key", "amount").union(rare.select("key", F.col("n").cast("double")))  # a gram's amount, a word's count
     others = scored.select("__row", F.explode("__keys").alias("key")).join(table, "key", "left").groupBy("__row")
+    word = F.col("key") < 0
     others = others.agg(
-        F.sum(F.when(F.col("key") < 0, F.log10(F.coalesce("count", F.lit(0)) + 0.5))).alias("more"), F.count("count").alias("seen"), F.sum("amount").alias("gain")
+        F.sum(F.when(word, F.log10(F.coalesce("amount", F.lit(0.0)) + 0.5))).alias("more"),
+        F.count(F.when(word, F.col("amount"))).alias("seen"),
+        F.sum(F.when(~word, F.col("amount"))).alias("gain"),
     )
     base = F.col("__base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
     return scored.join(others, "__row", "left").select(
