@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed
+from blotter.llm.key_filter import key_filter, possible
 from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
@@ -161,9 +162,15 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     key = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), part.alias("part")]
     texts = documents.where(F.octet_length("text") >= length).select(*key, "text")
 
-    positions = spread(texts, "start last gram stretch", lambda text: stretches(text.encode(), length))
-    common = positions.groupBy("gram").count().where("count > 1").select("gram")
-    shared = staged(positions.join(common, "gram"), "shared")
+    # A filter of the repeated grams keeps most other positions from being shuffled; those it lets through end in the next round.
+    grams = spread(texts, "key", lambda text: stretches(text.encode(), length)[2:3])
+    common = spark.sparkContext.broadcast(key_filter(grams.groupBy("key").count().where("count > 1").select("key")))
+
+    def repeated_stretches(text: str) -> np.ndarray:
+        found = stretches(text.encode(), length)
+        return found[:, possible(common.value, found[2])]
+
+    shared = staged(spread(texts, "start last gram stretch", repeated_stretches), "shared")
     ranked = staged(not_first(shared, ["gram", "stretch"]), "ranked")
 
     several = ranked.where("not again").groupBy("gram").agg(F.count_distinct("stretch").alias("n")).where("n > 1").select("gram")
