@@ -53,6 +53,8 @@ JOBS = {
     "null_sentinels": "custody:null_sentinels", "custody_repair_export": "custody:custody_repair_export",
     "combine_date_time": "custody:combine_date_time", "custody_charge_graph": "custody:custody_charge_graph",
     "photo_lookup_first": "photos:photo_lookup_first", "photo_lookup_audit": "photos:photo_lookup_audit",
+    "flat_entity_load": "records:flat_entity_load", "justice_record_graph": "records:justice_record_graph",
+    "health_visit_graph": "records:health_visit_graph",
     "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
     "edge_rule_check": "people:edge_rule_check", "person_match_model": "matching:person_match_model",
 }

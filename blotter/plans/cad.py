@@ -15,7 +15,7 @@ from blotter.functions.codes import CALL_CHANNELS, recode
 from blotter.functions.text import clean, strip
 from blotter.operators.components import connected_components
 from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set
-from blotter.operators.repair import explode_list, move_bracket_note, normalize_whitespace
+from blotter.operators.repair import explode_list, move_bracket_note, normalize_whitespace, numbered_copies
 from blotter.operators.sync import SnapshotStore
 from blotter.session import new_run_dir
 from blotter.sources.files import read_csv, read_table, write_csv
@@ -75,13 +75,8 @@ def surrogate_row_ids(spark: SparkSession, base: str, chunk: int = 4096) -> Data
     """
     df = read_table(spark, base, EVENTS).select(*COLUMNS)
     content = F.to_json(F.struct(*[F.col(c) for c in COLUMNS]))
-    counted = df.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n")).select("EventNumber", "XREF", content.alias("content"), "n")
-    chunks = counted.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))).alias("c"))
-    spread = chunks.repartition(F.xxhash64("content", "c"))
-    first = F.col("c") * chunk + 1
-    last = F.least(F.col("n"), (F.col("c") + 1) * chunk)
-    expanded = spread.select("EventNumber", "XREF", "content", F.explode(F.sequence(first, last)).alias("k"))
-    return expanded.select("EventNumber", "XREF", F.sha2(F.concat_ws("#", "content", F.col("k").cast("string")), 256).alias("row_id"))
+    row_id = F.sha2(F.concat_ws("#", content, F.col("copy").cast("string")), 256)
+    return numbered_copies(df, chunk).select("EventNumber", "XREF", row_id.alias("row_id"))
 
 
 def connected_person_groups(spark: SparkSession, base: str) -> DataFrame:
