@@ -105,14 +105,20 @@ def spread(texts: DataFrame, columns: str, rows: Callable) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def not_first(rows: DataFrame, by: list[str]) -> DataFrame:
+def not_first(rows: DataFrame, by: list[str], staged: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``rows`` with ``again``, whether an earlier row (id, part, start) has the same ``by``.
 
     Only groups of several rows are looked up; a group's first row is combined before the shuffle.
+    Groups with more than a thousandth of all rows, which can't be more than a thousand, go to every
+    task, so none of them is gathered in one.
     """
     place = F.struct("id", "part", "start")
-    firsts = rows.groupBy(*by).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(firsts, by, "left").withColumn("again", F.coalesce(place > F.col("first"), F.lit(False))).drop("first")
+    firsts = rows.groupBy(*by).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = staged(firsts, f"firsts_by_{by[-1]}")
+    large = F.broadcast(firsts.where(F.col("n") > rows.count() / 1000).drop("n"))
+    others = rows.join(large, by, "left_anti").join(firsts.drop("n"), by, "left")
+    found = rows.join(large, by).unionByName(others)
+    return found.withColumn("again", F.coalesce(place > F.col("first"), F.lit(False))).drop("first")
 
 
 def strings_at(text: str, ranges: list, length: int) -> np.ndarray:
@@ -171,12 +177,12 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return found[:, possible(common.value, found[2])]
 
     shared = staged(spread(texts, "start last gram stretch", repeated_stretches), "shared")
-    ranked = staged(not_first(shared, ["gram", "stretch"]), "ranked")
+    ranked = staged(not_first(shared, ["gram", "stretch"], staged), "ranked")
 
     several = ranked.where("not again").groupBy("gram").agg(F.count_distinct("stretch").alias("n")).where("n > 1").select("gram")
     open_ = ranked.where("not again").join(several, "gram").groupBy("id", "part").agg(F.collect_list(F.struct("start", "last")).alias("ranges"))
     strings = spread(texts.join(open_, ["id", "part"]), "start string", lambda text, ranges: strings_at(text, ranges, length))
-    strings = not_first(staged(strings, "strings"), ["string"])
+    strings = not_first(staged(strings, "strings"), ["string"], staged)
 
     end = (F.col("last") + length).alias("end")
     removed = ranked.where("again").select("id", "part", "start", end)
