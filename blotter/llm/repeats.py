@@ -115,10 +115,12 @@ def not_first(rows: DataFrame, by: list[str], staged: Callable[[DataFrame, str],
     place = F.struct("id", "part", "start")
     firsts = rows.groupBy(*by).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     firsts = staged(firsts, f"firsts_by_{by[-1]}")
-    large = F.broadcast(firsts.where(F.col("n") > rows.count() / 1000).drop("n"))
-    others = rows.join(large, by, "left_anti").join(firsts.drop("n"), by, "left")
-    found = rows.join(large, by).unionByName(others)
-    return found.withColumn("again", F.coalesce(place > F.col("first"), F.lit(False))).drop("first")
+    large = F.broadcast(firsts.where(F.col("n") > rows.count() / 1000).select(*by, F.col("first").alias("known")))
+    # Rows of large groups are settled; a key of their own spreads them over the tasks of the other rows' lookup.
+    own = F.when(F.col("known").isNotNull(), F.xxhash64("id", "part", "start")).otherwise(F.col(by[0]))
+    found = rows.join(large, by, "left").withColumn("own", own)
+    found = found.join(firsts.select(F.col(by[0]).alias("own"), *by[1:], "first"), ["own", *by[1:]], "left")
+    return found.withColumn("again", F.coalesce(place > F.coalesce("known", "first"), F.lit(False))).drop("own", "known", "first")
 
 
 def strings_at(text: str, ranges: list, length: int) -> np.ndarray:
