@@ -8,7 +8,8 @@ with a chance equal to their similarity. Branches are handled in two passes:
    with a number of comparisons that grows with the branch and not with its square.
 2. Only branches that still hold several components need more. Where few sets lie outside the
    largest component, these are compared with all others of the branch; else the branch is split by
-   a further token. Sets that never part are compared all the same, so nothing is capped.
+   further tokens. Each path down a tree has tokens of its own, and every third split is made by two
+   tokens side by side, which makes up for the near pairs that a token parts. Sets that never part are compared all the same, so nothing is capped.
 
 Comparisons first count the agreeing one-bit minwise digests, then the full sets decide.
 """
@@ -25,9 +26,11 @@ from blotter.operators.components import component_labels
 from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
-# A pair at a similarity of 0.8 is missed by all trees after one token with a chance of 4e-9, after three of 2e-4.
+# A pair at a similarity of 0.8 is parted by the first token of all trees with a chance of 4e-9. As the first
+# and every third split after it take two tokens, it is missed with a chance of 1e-5 after three splits, 3e-3 after twelve.
 TREES = 12
-TOKENS = 24
+SPLITS = 12
+TOKENS = 48
 BITS = 64
 # Of 64 bits, 58 agree on average at a similarity of 0.8; at most one such pair in 200,000 has more than 18 that differ.
 MOST_DIFFERENT = 18
@@ -61,7 +64,7 @@ def set_prints(texts: list[str | None], size: int) -> list[list]:
             tokens[k] = np.minimum.reduceat(((joined * _MIX[0, k] + _MIX[1, k]) >> np.uint64(32)).astype(np.uint32), starts)
     mixed = tokens * np.uint32(2654435761)
     bits = iter(np.packbits(((mixed >> np.uint32(31)) & 1).astype(bool), 0).T.copy().view("<i8").ravel().tolist())
-    first = iter(tokens[:TOKENS].T.astype(np.int64))
+    first = iter(tokens[:TOKENS].T.copy().view(np.int32))
     return [
         [len(s) for s in sets],
         [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
@@ -70,6 +73,22 @@ def set_prints(texts: list[str | None], size: int) -> list[list]:
     ]
 
 
+def ways_of(split: int) -> int:
+    """Tokens that a split takes side by side. More would let the rows of sets that hardly part outgrow the table."""
+    return 1 if split % 3 else 2
+
+
+def split_paths() -> list[list[tuple[int, ...]]]:
+    """For each split, the numbers of the tokens on every path; path i goes on as i, or as 2i and 2i + 1."""
+    rng = np.random.default_rng(11)
+    levels = [[(tree,) for tree in range(TREES)]]
+    for split in range(SPLITS):
+        ways = ways_of(split)
+        unused = ((path, np.setdiff1d(np.arange(TOKENS), path)) for path in levels[-1])
+        levels.append([(*path, int(token)) for path, left in unused for token in rng.choice(left, ways, replace=False)])
+    return levels[1:]
+
+
 def alike(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_DIFFERENT
 
@@ -106,7 +125,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    added = "n_shingles long, node binary, tokens array<long>, bits long"
+    added = "n_shingles long, node binary, tokens array<int>, bits long"
     prints = with_computed(documents.select("doc_id", "text"), "text", added, lambda: lambda texts: set_prints(texts, shingle_words)).drop("text")
     prints = staged(prints, "prints")
     nodes = prints.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens"), F.any_value("bits").alias("bits"))
@@ -115,21 +134,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     def crowded(rows: DataFrame) -> DataFrame:
         return rows.join(rows.groupBy("branch").count().where("count > 1").select("branch"), "branch")
 
-    branches = nodes.select("node", "bits", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
-    branches = staged(crowded(branches.select(F.xxhash64("tree", "token").alias("branch"), "node", "bits")), "branches_0")
+    branches = nodes.select("node", "bits", F.posexplode(F.slice("tokens", 1, TREES)).alias("path", "token"))
+    branches = staged(crowded(branches.select(F.xxhash64("path", "token").alias("branch"), "path", "node", "bits")), "branches_0")
 
     pivots = branches.groupBy("branch").agg(F.min(F.struct("node", "bits")).alias("pivot"))
     stars = branches.join(pivots, "branch").select(F.col("pivot.node").alias("src"), F.col("pivot.bits").alias("a"), F.col("node").alias("dst"), F.col("bits").alias("b"))
     edges = staged(confirmed(staged(stars.where("src != dst").where(alike("a", "b")).select("src", "dst").distinct(), "stars"), nodes, documents, shingle_words, percent), "edges")
     labels = staged(component_labels(edges), "labels")
 
-    rows = branches.join(labels, "node", "left").select("branch", "node", "bits", F.coalesce("label", "node").alias("label"))
+    rows = branches.join(labels, "node", "left").select("branch", "path", "node", "bits", F.coalesce("label", "node").alias("label"))
     rest = None
-    for depth in range(TREES, TOKENS + 1):
+    for depth, paths in enumerate([*split_paths(), None]):
         counts = rows.groupBy("branch", "label").count().groupBy("branch")
         counts = counts.agg((F.sum("count") - F.max("count")).alias("outside"), F.max_by("label", F.struct("count", "label")).alias("largest"))
         mixed = staged(rows.join(counts.where("outside > 0"), "branch"), f"mixed_{depth}")
-        last = depth == TOKENS
+        last = paths is None
         few = mixed if last else mixed.where(F.col("outside") <= FEW)
         pairs = few.where("label != largest").alias("x").join(few.alias("y"), "branch")
         pairs = pairs.where("x.label != y.label and (y.label = y.largest or x.node < y.node)").where(alike("x.bits", "y.bits"))
@@ -138,8 +157,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         many = mixed.where(F.col("outside") > FEW)
         if last or many.isEmpty():
             break
-        deeper = many.join(nodes.select("node", F.get("tokens", F.lit(depth)).alias("token")), "node")
-        rows = staged(crowded(deeper.select(F.xxhash64("branch", "token").alias("branch"), "node", "bits", "label")), f"branches_{depth}")
+        ways = ways_of(depth)
+        deeper = many.withColumn("path", F.explode(F.array(*(F.col("path") * ways + way for way in range(ways)))))
+        deeper = deeper.join(nodes.select("node", "tokens"), "node").withColumn("token", F.get("tokens", F.get(F.lit([p[-1] for p in paths]), "path")))
+        rows = staged(crowded(deeper.select(F.xxhash64("branch", "path", "token").alias("branch"), "path", "node", "bits", "label")), f"branches_{depth + 1}")
     more = staged(confirmed(staged(rest.distinct(), "rest"), nodes, documents, shingle_words, percent), "more_edges")
     if not more.isEmpty():
         labels = staged(component_labels(edges.union(more)), "all_labels")

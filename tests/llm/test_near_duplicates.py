@@ -64,6 +64,16 @@ def test_made_groups(spark):
     same(spark, rows, 5)
 
 
+def test_pairs_in_a_crowd(spark):
+    # Made-up texts: every word stands in about half of them, and each text has one near copy.
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(400):
+        words = rng.permutation(120)
+        texts += [words[:60], words[6:66]]
+    same(spark, [(i, " ".join(f"w{x}" for x in t)) for i, t in enumerate(texts)], 1)
+
+
 def test_documents(spark, sf01):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).collect()]
     same(spark, rows, 4)
