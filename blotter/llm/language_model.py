@@ -6,10 +6,10 @@ distribution is smoothed with the shorter context's, and each word is scored in
 longest kept suffix before it.
 
 The tree grows with the corpus and stays distributed: it is a table of grams (a context and a word),
-each with the amount that it adds to a text's score, so a score is a sum of looked-up amounts. Only
-the alphabet is bounded: the most frequent words have codes, all others end a context. The most
-frequent grams go to every task with a filter of fixed size that tells which others can be in the
-table; what is left is joined, so neither a hot gram nor a large tree strains one task.
+each with the amount that it adds to a text's score, so a score is a sum of looked-up amounts. Words
+and grams are keyed by 63-bit digests, so every word takes part. The most frequent words and grams go
+to every task with a filter of fixed size that tells which other grams can be in the table; what is
+left is joined, so neither a hot gram nor a large tree strains one task.
 """
 
 from __future__ import annotations
@@ -32,12 +32,21 @@ from blotter.sources.files import read_table
 LEAST_GAIN = 10.0
 # What each follower's count gives to words that did not follow.
 DISCOUNT = 0.5
-# A text's start and end: bytes that UTF-8 never has. Codes 1 and 2; 0 stands for all words without one.
-START, END = b"\xfe", b"\xff"
-# Words with codes of CODE_BITS bits, grams that every task holds, and entries that a task counts at a time.
+# Words in the longest contexts.
+LONGEST = 2
+# Words and grams that every task holds, and entries that a task counts at a time.
 FREQUENT, HOT, HELD = 250_000, 300_000, 4_000_000
-CODE_BITS = 18
-PAIR = 1 << 2 * CODE_BITS
+_MIX = np.random.default_rng(13).integers(1, 2**63, 2, dtype=np.uint64) | np.uint64(1)
+
+
+def word_key(word: bytes) -> int:
+    """A word's negative key; grams have positive ones."""
+    return -1 - (xxhash.xxh3_64_intdigest(word) >> 1)
+
+
+# A text's start and end: bytes that UTF-8 never has.
+START, END = b"\xfe", b"\xff"
+START_KEY = word_key(START)
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -61,40 +70,45 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_key(word: bytes) -> int:
-    """A negative key for a word without a code; grams have positive ones."""
-    return -1 - (xxhash.xxh3_64_intdigest(word) >> 1)
-
-
-class Codes(dict):
-    """Codes of the frequent words, negative keys of all others."""
+def word_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all texts' words behind each other, with starts and ends, and the text that each belongs to."""
+    found: list[bytes] = []
+    ends = [0]
+    for text in texts:
+        found.append(START)
+        found.extend(words(text))
+        found.append(END)
+        ends.append(len(found))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    return ~(digests >> np.uint64(1)).view(np.int64), np.repeat(np.arange(len(texts)), np.diff(ends))
 
-    def __missing__(self, word: bytes) -> int:
-        return word_key(word)
 
-    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of all texts behind each other, with starts and ends, and the text that each belongs to."""
-        found: list[int] = []
-        ends = [0]
-        for text in texts:
-            found.append(1)
-            found.extend(map(self.__getitem__, words(text)))
-            found.append(2)
-            ends.append(len(found))
-        return np.array(found, np.int64), np.repeat(np.arange(len(texts)), np.diff(ends))
+def gram_keys(contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of the grams of contexts, themselves words or grams, and the words after them."""
+    mixed = contexts.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX[0] + last.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX[1]
+    return ((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(1)).view(np.int64)
 
 
-def grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all runs of two and three coded words within a text, and the places of their last words.
+def grams(found: np.ndarray, length: int, repeated: np.ndarray | None) -> np.ndarray:
+    """Rows of keys, contexts and suffixes of the grams with contexts of ``length`` words.
 
-    A key's lowest bits are the last word.
+    A gram can only occur twice if its context and its suffix, the gram without its first word, do.
+    Those that the filter ``repeated`` of shorter grams rules out are left out.
     """
-    context = (codes > 0) & (codes != 2)
-    pair = context[:-1] & (codes[1:] > 0)
-    triple = pair[1:] & context[:-2]
-    pairs = codes[1:] | codes[:-1] << CODE_BITS
-    triples = pairs[1:] | codes[:-2] << 2 * CODE_BITS
-    return np.concatenate([pairs[pair], triples[triple]]), np.concatenate([np.flatnonzero(pair) + 1, np.flatnonzero(triple) + 2])
+    at = np.flatnonzero(found != START_KEY)
+    keys = found
+    for longer in range(length):
+        if longer:
+            at = at[possible(repeated, keys[at])]
+            live = np.zeros(len(found), bool)
+            live[at] = True
+            at = at[live[at - 1]]
+        contexts, suffixes = keys[at - 1], keys[at]
+        keys = np.zeros(len(found), np.int64)
+        keys[at] = gram_keys(contexts, found[at])
+    return np.stack([keys[at], contexts, suffixes])
 
 
 def most_frequent(rows: DataFrame, most: int) -> DataFrame:
@@ -109,41 +123,41 @@ def most_frequent(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.lit(False) if least is None else step >= least)
 
 
-def gram_counts(documents: DataFrame, codes) -> DataFrame:
-    """(key, n) of grams that occur more than once, summed in each task first; ``codes`` is a broadcast ``Codes``."""
+def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
+    """(key, context, suffix, n) of grams that occur more than once, summed in each task first; ``repeated`` is a broadcast filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            rows = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+            _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([*(pa.array(r[first]) for r in rows), pa.array(n)], names=["key", "context", "suffix", "n"])
 
         for batch in slices(batches):
-            held.append(grams(codes.value.of(batch.column(0).to_pylist())[0])[0])
-            size += len(held[-1])
+            held.append(grams(word_keys(batch.column(0).to_pylist())[0], length, repeated.value))
+            size += held[-1].shape[1]
             if size > HELD:
                 yield flush()
                 size = 0
         yield flush()
 
-    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+    counted = documents.select("text").mapInArrow(count, "key long, context long, suffix long, n long")
+    return counted.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def states(rows: DataFrame, shorter: DataFrame, suffix_bits: int) -> DataFrame:
-    """Grams (key, n) with their word's log10 probability ``p``, and what decides it.
+def states(rows: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Grams (key, context, suffix, n) with their word's log10 probability ``p``, and what decides it.
 
-    ``shorter`` has the same columns for grams one word shorter. ``context`` is the key without its
-    word, ``back`` the log10 share that the context leaves to the shorter one (0 if it is no state),
-    ``step`` what the gram adds to the score beyond that share. A context has at most as many rows
-    as there are codes.
+    ``shorter`` has key, n and p of grams one word shorter. ``back`` is the log10 share that the context
+    leaves to the shorter one (0 if it is no state), ``step`` what the gram adds to the score beyond
+    that share. A context has at most as many rows as there are words that occur twice.
     """
     suffixes = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before"))
     totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
-    rows = rows.join(suffixes, F.col("key").bitwiseAND(F.lit((1 << suffix_bits) - 1)) == F.col("suffix")).drop("suffix")
-    rows = rows.join(totals, F.shiftright("key", CODE_BITS) == F.col("context"))
+    rows = rows.join(suffixes, "suffix").join(totals, "context")
     own = Window.partitionBy("context")
     left = F.col("total") - F.sum("n").over(own)
     rows = rows.withColumn("left", left).withColumn("share", (F.col("left") + DISCOUNT * F.count("n").over(own)) / F.col("total"))
@@ -167,34 +181,55 @@ def shares(rows: DataFrame) -> DataFrame:
 
 
 class Scorer:
-    """Scores texts as far as the tables that every task holds reach."""
+    """Scores texts as far as the tables that every task holds reach.
+
+    ``frequent`` are columns of words (key, n, amount), ``hot`` of grams (key, amount), ``start`` is
+    the amount of a text's start, and ``bits`` the filter of all grams.
+    """
+
+    def __init__(self, frequent: list[np.ndarray], hot: list[np.ndarray], start: float, bits: np.ndarray):
+        self.start, self.bits = start, bits
+        self.words, n, self.backs = self.ordered(frequent)
+        self.logs = np.log10(n + 0.5)
+        self.keys, self.amounts = self.ordered(hot)
 
-    def __init__(self, codes: Codes, counts: np.ndarray, backs: np.ndarray, keys: np.ndarray, amounts: np.ndarray, bits: np.ndarray):
-        self.codes, self.backs, self.bits = codes, backs, bits
-        self.known, self.logs = counts > 0, np.log10(counts + 0.5)
-        order = np.argsort(keys)
-        self.keys, self.amounts = np.append(keys[order], np.iinfo(np.int64).max), np.append(amounts[order], 0.0)
+    @staticmethod
+    def ordered(columns: list[np.ndarray]) -> list[np.ndarray]:
+        """The columns in the order of their keys, with one more row that no key meets."""
+        order = np.argsort(columns[0])
+        return [np.append(columns[0][order], np.iinfo(np.int64).max), *(np.append(c[order], 0) for c in columns[1:])]
 
     def of(self, texts: list[str | None]) -> list[list]:
-        """For each text: tokens, score by coded words, how many of them are known, gain by contexts, keys to look up."""
-        codes, text = self.codes.of(texts)
+        """For each text: tokens, score by frequent words, how many these are, gain by contexts, keys to look up."""
+        found, text = word_keys(texts)
 
         def total(at: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(text[at], amounts, len(texts))
 
-        coded, rare = np.flatnonzero(codes > 1), np.flatnonzero(codes < 0)
-        contexts = np.flatnonzero(codes > 0)
-        keys, last = grams(codes)
-        place = np.searchsorted(self.keys, keys)
-        hit = self.keys[place] == keys
-        gain = total(contexts, self.backs[codes[contexts]]) + total(last[hit], self.amounts[place[hit]])
-        keys, last = keys[~hit], last[~hit]
-        open_ = possible(self.bits, keys)
-        keys, owner = np.append(keys[open_], codes[rare]), text[np.append(last[open_], rare)]
-        order = np.argsort(owner, kind="stable")
+        place = np.searchsorted(self.words, found)
+        known = self.words[place] == found
+        inner = np.append(found != START_KEY, False)
+        rare, known = np.flatnonzero(~known & inner[:-1]), np.flatnonzero(known)
+        place = place[known]
+        gain = total(known, self.backs[place]) + self.start
+        keys, owner = [found[rare]], [text[rare]]
+        at = np.flatnonzero(inner)
+        contexts = found[at - 1]
+        for _ in range(LONGEST):
+            made = gram_keys(contexts, found[at])
+            open_ = possible(self.bits, made)
+            made, at = made[open_], at[open_]
+            place_of = np.searchsorted(self.keys, made)
+            hit = self.keys[place_of] == made
+            gain += total(at[hit], self.amounts[place_of[hit]])
+            keys.append(made[~hit])
+            owner.append(text[at[~hit]])
+            goes_on = inner[at + 1]  # a gram that is no context of others has no longer ones in the table
+            contexts, at = made[goes_on], at[goes_on] + 1
+        keys, owner = np.concatenate(keys), np.concatenate(owner)
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
-        known = total(coded, self.known[codes[coded]]).astype(np.int64)
-        return [np.bincount(text, minlength=len(texts)) - 1, total(coded, self.logs[codes[coded]]), known, gain, np.split(keys[order], ends)]
+        split = np.split(keys[np.argsort(owner, kind="stable")], ends)
+        return [np.bincount(text, minlength=len(texts)) - 1, total(known, self.logs[place]), total(known), gain, split]
 
 
 def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -220,25 +255,30 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     whole = size.tokens + 0.5 * (size.words + 1)
 
-    top = vocabulary.where(F.col("word") != F.lit(END))
-    top = most_frequent(top, FREQUENT).toArrow()
-    codes = Codes({START: 1, END: 2} | {w: i for i, w in enumerate(top["word"].to_pylist(), 3)})
-    counts = np.concatenate([[0, n_texts, n_texts], top["n"].to_numpy()]).astype(np.int64)
-    alphabet = pa.table({"key": np.arange(1, len(counts)), "n": counts[1:], "p": np.log10((counts[1:] + 0.5) / whole)})
-    alphabet = staged(spark.createDataFrame(alphabet), "alphabet")
-
-    counted = staged(gram_counts(training, sc.broadcast(codes)), "grams")
-    pairs = staged(states(counted.where(F.col("key") < PAIR), alphabet, CODE_BITS), "pairs")
-    triples = staged(states(counted.where(F.col("key") >= PAIR), pairs, 2 * CODE_BITS), "triples")
-    steps = pairs.join(shares(triples).withColumnRenamed("back", "later"), "key", "left")
-    steps = steps.select("key", "n", (F.col("step") + F.coalesce("later", F.lit(0.0))).alias("amount")).union(triples.select("key", "n", "step"))
-    steps = staged(steps.where("amount != 0"), "steps")
-
-    hot = most_frequent(steps, HOT).toArrow()
-    backs = np.zeros(len(counts))
-    for r in shares(pairs).toLocalIterator():  # at most one for each code
-        backs[r.key] = r.back
-    sent = sc.broadcast((codes, counts, backs, hot["key"].to_numpy(), hot["amount"].to_numpy(), key_filter(steps.select("key"))))
+    keyed = with_computed(vocabulary, "word", "key long", lambda: lambda found: [[word_key(w) for w in found]])
+    alphabet = keyed.select("key", "n").union(spark.createDataFrame([(START_KEY, n_texts)] if n_texts else [], "key long, n long"))
+    levels = [staged(alphabet.withColumn("p", F.log10((F.col("n") + 0.5) / whole)), "alphabet")]
+    repeated = np.zeros(1, np.uint8)
+    for length in range(1, LONGEST + 1):
+        counted = staged(gram_counts(training, length, sc.broadcast(repeated)), f"grams_{length}")
+        levels.append(staged(states(counted, levels[-1]), f"states_{length}"))
+        repeated = key_filter(counted.select("key")) | repeated
+
+    def with_later(rows: DataFrame, longer: DataFrame) -> DataFrame:
+        return rows.join(shares(longer).withColumnRenamed("back", "later"), "key", "left")
+
+    steps = levels[-1].where("step != 0").select("key", "n", F.col("step").alias("amount"))
+    for rows, longer in zip(levels[1:], levels[2:]):
+        rows = with_later(rows, longer).where("step != 0 or later is not null")
+        steps = steps.union(rows.select("key", "n", (F.col("step") + F.coalesce("later", F.lit(0.0))).alias("amount")))
+    steps = staged(steps, "steps")
+    single = staged(with_later(levels[0], levels[1]).select("key", "n", F.coalesce("later", F.lit(0.0)).alias("amount")), "words")
+    start = single.where(F.col("key") == START_KEY).first()
+    single = single.where(F.col("key") != START_KEY)
+
+    frequent, hot = most_frequent(single, FREQUENT).toArrow(), most_frequent(steps, HOT).toArrow()
+    frequent, hot = [frequent[c].to_numpy() for c in ("key", "n", "amount")], [hot[c].to_numpy() for c in ("key", "amount")]
+    sent = sc.broadcast((frequent, hot, start.amount if start else 0.0, key_filter(steps.select("key"))))
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [f"`{c}`" for c in documents.columns if c not in (*added, "text")]
@@ -246,14 +286,12 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = with_computed(scored, "text", "n_tokens long, __base double, __known long, __gain double, __keys array<long>", lambda: Scorer(*sent.value).of)
     scored = staged(scored.drop("text"), "scored")
 
-    rare = with_computed(vocabulary, "word", "key long", lambda: lambda found: [[word_key(w) for w in found]])
-    table = steps.select("key", "amount").union(rare.select("key", F.col("n").cast("double")))  # a gram's amount, a word's count
+    table = steps.select("key", F.lit(None).cast("long").alias("n"), "amount").union(single)
     others = scored.select("__row", F.explode("__keys").alias("key")).join(table, "key", "left").groupBy("__row")
-    word = F.col("key") < 0
     others = others.agg(
-        F.sum(F.when(word, F.log10(F.coalesce("amount", F.lit(0.0)) + 0.5))).alias("more"),
-        F.count(F.when(word, F.col("amount"))).alias("seen"),
-        F.sum(F.when(~word, F.col("amount"))).alias("gain"),
+        F.sum(F.when(F.col("key") < 0, F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("more"),
+        F.count("n").alias("seen"),
+        F.sum("amount").alias("gain"),
     )
     base = F.col("__base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
     return scored.join(others, "__row", "left").select(

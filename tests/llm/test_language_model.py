@@ -59,6 +59,15 @@ def plain_scores(training, texts):
     return found
 
 
+def test_contexts_of_rare_words(spark, monkeypatch):
+    """Words that are not at hand in every task have their contexts all the same."""
+    monkeypatch.setattr("blotter.llm.language_model.FREQUENT", 20)
+    # Made-up texts: 20 frequent words, and pairs of rarer ones that always stand together.
+    texts = [" ".join(f"f{j}" for j in range(20)) + f" a{i % 40} b{i % 40} c{i % 40 // 2}" for i in range(400)]
+    rows = with_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.score for r in sorted(rows)] == pytest.approx(plain_scores(texts, texts))
+
+
 @pytest.mark.parametrize("hot", [300_000, 50])
 def test_documents(spark, sf01, monkeypatch, hot):
     """With few frequent grams at hand, the join gives the same."""
