@@ -1,22 +1,28 @@
 """Connected components of an undirected graph held as an edge table.
 
-Every round contracts the graph: each node moves to whichever of itself and its neighbours has the
-smallest random priority, then follows that node's own move once, and edges are renamed to the new
-nodes. A constant share of the nodes disappears each round, so even one long chain ends after a few.
-Priorities come from a hash of node and round, so results don't depend on the order of rows.
+Large graphs are contracted round by round: each node moves to whichever of itself and its neighbours
+has the smallest random priority, then follows that node's own move once, and edges are renamed to the
+new nodes. A constant share of the nodes disappears each round, so even one long chain ends after a few.
+Priorities come from a hash of node and round, so results don't depend on the order of rows. Once the
+edges left are few enough for a single task, that task joins them.
 
-Neighbours' minima combine before they are shuffled. Lookups are salted: a hub with many edges, or
-a large group's shared node, is spread over several tasks.
+Every round is written and read back. Neighbours' minima combine before they are shuffled. Lookups are
+salted: a hub with many edges, or a large group's shared node, is spread over several tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import checkpoint_root
+from blotter.session import new_run_dir, written
 
 SALTS = 8
+# Edges that one task joins in memory; more are contracted first.
+ONE_TASK = 500_000
 
 
 def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -28,38 +34,68 @@ def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.select(*(F.coalesce("__new", "__old").alias(column) if c == column else F.col(c) for c in rows.columns))
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """(node, label) for every node of ``edges`` (src, dst) with another neighbour; label is its component's smallest node."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    turn = 0
-    while not edges.isEmpty():
-        turn += 1
+def smallest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(old, new) for every node of a task's edges; ``new`` is the smallest node that edges lead to."""
+    above: dict = {}
+
+    def top(node):
+        while (higher := above.setdefault(node, node)) != node:
+            above[node] = node = above[higher]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["src"], batch["dst"]):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    nodes = list(above)
+    for start in range(0, len(nodes), 100_000):
+        part = nodes[start : start + 100_000]
+        yield pd.DataFrame({"old": part, "new": [top(n) for n in part]})
+
 
-        def ranked(column: str):
-            return F.struct(F.xxhash64(column, F.lit(turn)).alias("at"), F.col(column).alias("node"))
+def contraction(edges: DataFrame, turn: int) -> DataFrame:
+    """(old, new) for every node that moves in a round."""
 
-        both = edges.select("src", "dst").union(edges.select("dst", "src"))
-        moves = both.groupBy(F.col("src").alias("old")).agg(F.min(ranked("dst")).alias("best"))
-        moves = moves.select("old", F.least("best", ranked("old"))["node"].alias("new")).where("old != new").checkpoint()
-        moves = renamed(moves, "new", moves).where("old != new").checkpoint()
-        labels = renamed(labels, "label", moves).checkpoint()
-        edges = renamed(renamed(edges, "src", moves), "dst", moves).where("src != dst").distinct().checkpoint()
+    def ranked(column: str):
+        return F.struct(F.xxhash64(column, F.lit(turn)).alias("at"), F.col(column).alias("node"))
+
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    moves = both.groupBy(F.col("src").alias("old")).agg(F.min(ranked("dst")).alias("best"))
+    return moves.select("old", F.least("best", ranked("old"))["node"].alias("new")).where("old != new")
+
+
+def component_labels(edges: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
+    """(node, label) for every node of ``edges`` (src, dst) with another neighbour; label is its component's smallest node."""
+    folder = new_run_dir(edges.sparkSession, "components")
+    edges = written(edges.select("src", "dst").where("src != dst").distinct(), f"{folder}/edges_0")
+    labels, turn = None, 0
+    while edges.count() > one_task:
+        turn += 1
+        moves = written(contraction(edges, turn), f"{folder}/first_moves_{turn}")
+        moves = written(renamed(moves, "new", moves).where("old != new"), f"{folder}/moves_{turn}")
+        if labels is None:
+            labels = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct().withColumn("label", F.col("node"))
+        labels = written(renamed(labels, "label", moves), f"{folder}/labels_{turn}")
+        edges = written(renamed(renamed(edges, "src", moves), "dst", moves).where("src != dst").distinct(), f"{folder}/edges_{turn}")
+    kind = edges.schema["src"].dataType.simpleString()
+    last = written(edges.coalesce(1).mapInPandas(smallest_of_each, f"old {kind}, new {kind}"), f"{folder}/last_moves")
+    if labels is None:
+        return last.toDF("node", "label")
+    labels = written(renamed(labels, "label", last), f"{folder}/labels")
     smallest = labels.groupBy(F.col("label").alias("old")).agg(F.min("node").alias("new"))
-    return renamed(labels, "label", smallest)
+    return written(renamed(labels, "label", smallest), f"{folder}/smallest")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, group_id, size) for every node; group_id is the smallest node (ordinal order) of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
+    """(node, group_id, size) for every node and edge end; group_id is the smallest node (ordinal order) of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns.
     Self loops and repeated edges are harmless; isolated nodes form groups of one.
     """
-    known = nodes.select("node").distinct()
-    labels = known.join(component_labels(edges), "node", "left").select("node", F.coalesce("label", "node").alias("group_id")).checkpoint()
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    labels = component_labels(edges, one_task)
+    alone = nodes.select("node").distinct().join(labels, "node", "left_anti").select("node", F.col("node").alias("group_id"), F.lit(1).cast("long").alias("size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     salt = F.pmod(F.xxhash64("node"), F.lit(SALTS))
     spread = sizes.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return labels.withColumn("__salt", salt).join(spread, ["group_id", "__salt"]).select("node", "group_id", "size")
+    linked = labels.withColumn("__salt", salt).join(spread, ["label", "__salt"]).select("node", F.col("label").alias("group_id"), "size")
+    return linked.union(alone)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -43,3 +43,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared checkpoint folder; Spark's writers create it."""
     root = checkpoint_root(spark)
     return f"{root}/blotter/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back.
+
+    Later steps then neither repeat the work before them nor carry its plan, and the planner knows
+    the true size. The files outlive the executors that wrote them.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

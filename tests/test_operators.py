@@ -3,9 +3,10 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.components import connected_components
+from blotter.operators.components import component_labels, connected_components
 from blotter.operators.filters import keyed_sample
 from blotter.operators.graph import EdgeSet, EntitySet, build_edge_set, build_entity_set
 from blotter.operators.repair import explode_list, move_bracket_note, normalize_whitespace, null_sentinels, repair_headers
@@ -104,17 +105,25 @@ def _brute_components(nodes, edges):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
-def test_connected_components_match_union_find(spark):
+@pytest.mark.parametrize("one_task", [0, 20, 500_000])
+def test_connected_components_match_union_find(spark, one_task):
     rnd = random.Random(7)
     nodes = [f"n{i:03d}" for i in range(120)]
     edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(90)]
     edges += [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(100, 119)]  # a long chain
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
     edf = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: (r.group_id, r.size) for r in connected_components(ndf, edf).collect()}
+    got = {r.node: (r.group_id, r.size) for r in connected_components(ndf, edf, one_task).collect()}
     assert got == _brute_components(nodes, edges)
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    chain = spark.range(2000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = component_labels(chain, one_task=0)
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+    assert labels.agg(F.count("node"), F.max("label")).first() == (2001, 0)
+
+
 def test_stream_load_survives_restart_and_replay(spark, sf01):
     from blotter.plans.dispatch_entities import dispatch_call_entities
     from blotter.plans.streams import dispatch_stream_load
