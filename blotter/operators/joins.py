@@ -77,16 +77,34 @@ def attach_files(df: DataFrame, path_col: Column, files: DataFrame, file_path_co
     return keyed.join(files.select(F.col(file_path_col).alias("_path"), "content"), "_path", "left").drop("_path")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "left", shares: int = 256) -> DataFrame:
+    """``rows`` joined to ``table`` on one column, whatever share of ``rows`` a single key holds.
+
+    A key with more than one in ``shares`` of the rows is spread over several tasks, and so are rows
+    without a key; only such a key's table rows are copied. There are fewer than ``shares`` of these
+    keys, so their list is safe to broadcast. ``rows`` is read twice: pass a stored table.
+    """
+    total = rows.count()
+    often = rows.groupBy(on).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") * shares > total)
+    often = F.broadcast(often.select(on, F.ceil(F.col("__n") * shares / total).alias("__ways")))
+    ways = F.when(F.col(on).isNull(), shares).otherwise(F.coalesce("__ways", F.lit(1)))
+    salted = rows.join(often, on, "left").withColumn("__salt", F.pmod(F.xxhash64(*(f"`{c}`" for c in rows.columns)), ways))
+    last = F.coalesce("__ways", F.lit(1)) - 1
+    copied = table.join(often, on, "left").withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return salted.drop("__ways").join(copied.drop("__ways"), [on, "__salt"], how).drop("__salt")
+
+
 def geocode_join(df: DataFrame, address: Column, gazetteer: DataFrame, gaz_key: str, rank: str,
                  values: Sequence[str]) -> DataFrame:
     """Add gazetteer values of the best-ranked match for each row's normalised address.
 
     Distinct addresses are matched once (an address appearing in many rows is
-    looked up once), then joined back to the rows.
+    looked up once), then joined back to the rows; frequent addresses are spread
+    over several tasks.
     """
     keyed = df.withColumn("_addr", address)
     best = first_per_key(gazetteer, F.col(gaz_key), [F.col(rank)], {v: F.col(v) for v in values}).withColumnRenamed(
         "_key", "_addr").drop("candidates")
     wanted = keyed.select("_addr").filter("_addr is not null").distinct()
     matched = wanted.join(best, "_addr", "inner")
-    return keyed.join(matched, "_addr", "left").drop("_addr")
+    return salted_join(keyed, matched, "_addr").drop("_addr")

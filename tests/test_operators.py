@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from blotter.operators.components import component_labels, connected_components
 from blotter.operators.filters import keyed_sample
 from blotter.operators.graph import EdgeSet, EntitySet, build_edge_set, build_entity_set
+from blotter.operators.joins import geocode_join, salted_join
+from blotter.operators.order import numbered
 from blotter.operators.repair import explode_list, move_bracket_note, normalize_whitespace, null_sentinels, repair_headers
 from blotter.operators.sync import SnapshotStore
 from blotter.session import new_run_dir
@@ -147,3 +149,39 @@ def test_stream_load_survives_restart_and_replay(spark, sf01):
     batch = {r.Dis_ID: r.priority for r in dispatch_stream_load(spark, sf01).collect()}
     typed = {r.Dis_ID: r.priority for r in dispatch_call_entities(spark, sf01).collect()}
     assert batch == typed
+
+
+def test_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark):
+    key = F.when(F.col("id") % 3 == 0, "often").when(F.col("id") % 3 == 1, F.concat(F.lit("k"), F.col("id") % 50))
+    rows = spark.range(3000).withColumn("k", key)
+    table = spark.createDataFrame([("often", 1), ("k7", 2), ("k7", 3), ("unknown", 4)], "k string, v int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = salted_join(rows, table, "k", shares=16)
+        tasks = joined.where("k = 'often'").select(F.spark_partition_id()).distinct().count()
+        got = sorted(map(tuple, joined.select("id", "k", "v").collect()), key=str)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert got == sorted(map(tuple, rows.join(table, "k", "left").select("id", "k", "v").collect()), key=str)
+    assert tasks > 1
+    assert salted_join(rows.limit(0), table, "k").count() == 0
+
+
+def test_geocoding_takes_the_best_match_and_keeps_all_rows(spark):
+    calls = spark.createDataFrame([(1, "1 OAK"), (2, "1 OAK"), (3, "9 ELM"), (4, None)], "id long, addr string")
+    places = spark.createDataFrame([("1 OAK", 2, "far"), ("1 OAK", 1, "near")], "key string, rank int, place string")
+    got = geocode_join(calls, F.col("addr"), places, "key", "rank", ["place"]).orderBy("id").collect()
+    assert [r.place for r in got] == ["near", "near", None, None]
+
+
+def test_numbers_run_on_over_the_parts_of_a_large_key(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 == 0, F.col("id") % 11).otherwise(-1).alias("k"), ((F.col("id") * 7919) % 5000).alias("at"))
+    got = numbered(rows.repartition(6), "k", ["at"], f"{new_run_dir(spark, 'test')}/parts").collect()
+    keys = {r.k for r in got}
+    for key in keys:
+        own = sorted((r.at, r.number) for r in got if r.k == key)
+        assert [n for _, n in own] == list(range(1, len(own) + 1))
+    assert len(got) == 5000
