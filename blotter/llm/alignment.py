@@ -11,6 +11,7 @@ one by one, and each worker keeps what it has met.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -106,7 +107,7 @@ class TokenizerPair:
     def aligned(self, parts: set[str]) -> dict[str, tuple | None]:
         """The alignment of every part, from those known or made anew."""
         new = [p for p in parts if p not in self.known]
-        made = dict(zip(new, map(self.align, new, self.first.encode_ordinary_batch(new, num_threads=1), self.encode_second(new))))
+        made = dict(zip(new, map(self.align, new, map(self.first.encode_ordinary, new), self.encode_second(new))))
         found = made | {p: self.known[p] for p in parts if p in self.known}
         if len(self.known) < KEPT_PARTS:
             self.known.update((p, v) for p, v in made.items() if len(p) < 64)
@@ -134,6 +135,12 @@ class TokenizerPair:
         return [list(n_a), list(n_b), list(groups), [np.frombuffer(s, np.int32) for s in same], [np.frombuffer(o, np.int64) for o in other]]
 
 
+@functools.cache
+def tokenizer_pair(byte_path: str, piece_path: str) -> TokenizerPair:
+    """One pair for all tasks of a worker, so that these share the parts it knows."""
+    return TokenizerPair(byte_path, piece_path)
+
+
 def align_tokenizers(documents: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """``documents`` with the tokens of a byte-level and of a piece tokenizer lined up over a space and ``text``.
 
@@ -144,7 +151,7 @@ def align_tokenizers(documents: DataFrame, byte_path: str, piece_path: str) -> D
     back as they were, have no tokens and no groups. Columns of these names are replaced.
     """
     added = "n_a long, n_b long, groups string, same array<int>, other array<long>"
-    return with_computed(documents, "text", added, lambda: TokenizerPair(byte_path, piece_path).columns)
+    return with_computed(documents, "text", added, lambda: tokenizer_pair(byte_path, piece_path).columns)
 
 
 def pair_counts(links: DataFrame, same: np.ndarray, size: int) -> DataFrame:
@@ -236,7 +243,7 @@ def linked_documents(documents: DataFrame, byte_path: str, piece_path: str, kept
     n = (F.size("same") + F.size("other")).cast("long")
     links = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), digest, "same", "other")
     links = written(links, f"{folder}/links")
-    pair = TokenizerPair(byte_path, piece_path)
+    pair = tokenizer_pair(byte_path, piece_path)
     counts = written(pair_counts(links, pair.same, pair.size), f"{folder}/counts")
     totals = link_totals(links, counts, pair.same, pair.size, kept_pairs)
     return links.join(totals, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
