@@ -227,8 +227,8 @@ def write_graph(spark: SparkSession, graph: Graph, root: str, extra: Mapping[str
 GRAPH_MANIFEST_SCHEMA = "set_name string, kind string, rows long, path string"
 
 
-def write_all(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4) -> None:
-    """Write independent DataFrames as Parquet, submitting up to ``parallel`` Spark jobs at once.
+def write_all(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4, by: Sequence[str] = ()) -> None:
+    """Write independent DataFrames as Parquet, in folders by the columns ``by``, with up to ``parallel`` Spark jobs at once.
 
     The sets share no output, so their jobs can overlap; on a busy cluster they
     simply queue for executors.
@@ -236,7 +236,7 @@ def write_all(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4) -> No
     from concurrent.futures import ThreadPoolExecutor
 
     def one(t):
-        t[0].write.mode("errorifexists").parquet(t[1])
+        t[0].write.mode("errorifexists").parquet(t[1], partitionBy=list(by) or None)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for f in [pool.submit(one, t) for t in targets]:
