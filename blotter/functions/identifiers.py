@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import blank_to_null, clean, col, strip
+from blotter.functions.text import clean, col, strip
 
 
 def phone_digits(c: str | Column) -> Column:
@@ -60,5 +60,12 @@ def prefixed(prefix: Column, value: Column, sep: str = ":") -> Column:
     return F.when(value.isNotNull(), F.concat(prefix, F.lit(sep), value))
 
 
-def nonblank(c: str | Column) -> Column:
-    return blank_to_null(col(c))
+def first_known(*ids: Column) -> Column:
+    """The first id that is not null, marked with its place so that ids of different kinds never meet."""
+    return F.coalesce(*(prefixed(F.lit(str(i)), c) for i, c in enumerate(ids, 1)))
+
+
+def encoded_key(*parts: Column) -> Column:
+    """Text parts in base64, joined by '|'; a null part is left empty."""
+    encoded = (F.coalesce(F.translate(F.base64(F.encode(p, "UTF-8")), "\r\n", ""), F.lit("")) for p in parts)
+    return F.concat_ws("|", *encoded)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,15 @@ def words(c: str | Column) -> Column:
     """Array of the words of a stripped text, split on runs of white space; empty text gives []."""
     s = strip(c)
     return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, r"\s+"))
+
+
+def compound(c: str | Column, pattern: str, names: Sequence[str]) -> Column:
+    """Struct of the groups of ``pattern`` where it fits the whole text, else all nulls. Earlier groups take what they can."""
+    c, whole = col(c), f"(?s)^{pattern}$"
+    fits = c.rlike(whole)
+    return F.struct(*(F.when(fits, F.regexp_extract(c, whole, i)).alias(n) for i, n in enumerate(names, 1)))
+
+
+def joined_text(separator: str, *parts: Column) -> Column:
+    """The parts that are not null, joined; null if there are none."""
+    return blank_to_null(F.concat_ws(separator, *parts))

@@ -55,6 +55,9 @@ JOBS = {
     "photo_lookup_first": "photos:photo_lookup_first", "photo_lookup_audit": "photos:photo_lookup_audit",
     "flat_entity_load": "records:flat_entity_load", "justice_record_graph": "records:justice_record_graph",
     "health_visit_graph": "records:health_visit_graph",
+    "arrest_incident_graph": "police:arrest_incident_graph", "police_report_graph": "police:police_report_graph",
+    "booking_home_graph": "police:booking_home_graph", "group_membership_graph": "police:group_membership_graph",
+    "dispatch_graph_stream": "streams:dispatch_graph_stream",
     "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
     "edge_rule_check": "people:edge_rule_check", "person_match_model": "matching:person_match_model",
 }

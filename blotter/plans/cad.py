@@ -125,11 +125,17 @@ def cad_graph(events: DataFrame) -> Graph:
 def load_into_store(store: SnapshotStore, graph: Graph, keys: dict[str, list[str]]) -> DataFrame:
     """Merge every set of ``graph`` into the store's current snapshot; one row per set with its stored rows."""
     store.publish({n: (k, d, keys.get(n, [])) for n, k, d in graph.sets()}, mode={n: "merge" for n, _, _ in graph.sets()})
+    return stored_counts(store, [name for name, _, _ in graph.sets()])
+
+
+def stored_counts(store: SnapshotStore, names: list[str] | None = None) -> DataFrame:
+    """(set_name, kind, rows) of the store's sets, or of those named."""
     out = None
-    for name, kind, _ in graph.sets():
-        one = store.current(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("set_name"), F.lit(kind).alias("kind"), "rows")
-        out = one if out is None else out.unionByName(one)
+    for row in store.manifest():
+        if names is None or row["set_name"] in names:
+            one = store.current(row["set_name"]).agg(F.count(F.lit(1)).alias("rows"))
+            one = one.select(F.lit(row["set_name"]).alias("set_name"), F.lit(row["kind"]).alias("kind"), "rows")
+            out = one if out is None else out.unionByName(one)
     return out
 
 

@@ -6,7 +6,7 @@ writes one table for each set and returns their row counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.addresses import trailing_coordinates
 from blotter.functions.names import last_first_one_middle
-from blotter.functions.text import clean, clean_collapsed
+from blotter.functions.text import clean, clean_collapsed, joined_text
 from blotter.operators.conform import Declared, conform
-from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_graph
+from blotter.operators.edge_rules import EdgeRule, split_by_rules
+from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_all, write_graph
 from blotter.operators.repair import numbered_copies
 from blotter.session import new_run_dir, use_utc
 from blotter.sources.files import read_table
@@ -83,7 +84,7 @@ def flat_lists() -> dict[str, FlatList]:
             {"Date_of_Birth": MONTH_NAME_DATE, "Date_Booked": MONTH_NAME_DATE, "Date_Released": MONTH_NAME_DATE},
         ),
         "address_list": FlatList(
-            {"address": F.concat_ws(", ", F.concat_ws(" ", clean("NUMBER"), clean("STREET"), clean("UNIT")), clean("CITY"), clean("POSTCODE"))},
+            {"address": joined_text(", ", joined_text(" ", *map(clean, ("NUMBER", "STREET", "UNIT"))), clean("CITY"), clean("POSTCODE"))},
             texts("NUMBER", "STREET", "UNIT", "CITY", "POSTCODE"),
         ),
     }
@@ -157,18 +158,62 @@ def health_graph(rows: DataFrame) -> Graph:
 HEALTH_TYPES = {**dict.fromkeys(("BirthDate", "visitDate", "LastUsed"), ISO_DATE), "Age": WHOLE, "Temperature": NUMBER}
 
 
-def typed_graph(spark: SparkSession, base: str, table: str, types: Mapping[str, Declared], row_ref: str, build) -> DataFrame:
-    """Type a table once, write that, and build and write all sets from it."""
+# What the edge sets of a justice graph may join; a caller may pass rules of its own.
+JUSTICE_RULES = (
+    EdgeRule("appears_in_incident", ["person"], ["incident"]),
+    EdgeRule("charged_with", ["person"], ["charge"]),
+    EdgeRule("arrested_in", ["person"], ["arrest"]),
+    EdgeRule("appears_in_booking", ["person"], ["booking"]),
+    EdgeRule("appears_in_case", ["person"], ["case"]),
+    *(EdgeRule(f"{role}_by", ["person"], ["officer"]) for role in ("arrested", "transported", "released")),
+)
+# The same for edges that name their types in one table.
+EDGE_TYPES = (
+    EdgeRule("arrested_in", ["person"], ["arrest"]),
+    EdgeRule("charged_with", ["person"], ["charge"]),
+    EdgeRule("arrested_by", ["person"], ["officer"]),
+    EdgeRule("appears_in", ["person", "officer"], ["incident", "booking", "case"]),
+)
+
+
+def checked_graph(graph: Graph, rules: Sequence[EdgeRule]) -> tuple[Graph, DataFrame]:
+    """(``graph`` without the edges that break a rule, those edges with their set and fault)."""
+    kept, broken = {}, None
+    for name, edges in graph.edges.items():
+        kept[name], own = split_by_rules(edges.withColumn("edge_set", F.lit(name)), rules)
+        kept[name] = kept[name].drop("edge_set")
+        own = own.select("edge_set", "src_set", "src_id", "dst_set", "dst_id", "fault")
+        broken = own if broken is None else broken.union(own)
+    return Graph(graph.entities, kept), broken
+
+
+def edge_type_check(edges: DataFrame, rules: Sequence[EdgeRule] = EDGE_TYPES, out: str | None = None) -> DataFrame:
+    """Publish the edges (edge_set, src_type, src_id, dst_type, dst_id) that keep the rules and return the others.
+
+    Edges that break a rule are set aside with their fault under ``out``, beside those published.
+    """
+    spark = edges.sparkSession
+    root = out or new_run_dir(spark, "edge_type_check")
+    kept, broken = split_by_rules(edges.distinct(), rules, src="src_type", dst="dst_type")
+    write_all([(kept, f"{root}/edges"), (broken, f"{root}/quarantine")])
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def typed_graph(spark: SparkSession, base: str, table: str, types: Mapping[str, Declared], row_ref: str, build, rules: Sequence[EdgeRule] = ()) -> DataFrame:
+    """Type a table once, write that, and build and write all sets from it; edges that break a rule are set aside."""
     use_utc(spark)
     root = new_run_dir(spark, table)
     ready, rejects = conform(read_table(spark, base, table), types, row_ref, table)
     ready.write.parquet(f"{root}/typed")
-    return write_graph(spark, build(spark.read.parquet(f"{root}/typed")), f"{root}/graph", {"rejects": rejects})
+    graph, aside = build(spark.read.parquet(f"{root}/typed")), {"rejects": rejects}
+    if rules:
+        graph, aside["quarantine"] = checked_graph(graph, rules)
+    return write_graph(spark, graph, f"{root}/graph", aside)
 
 
 def justice_record_graph(spark: SparkSession, base: str) -> DataFrame:
     """Officers, people, incidents, charges, arrests, bookings and cases of a justice extract, with eight edge sets."""
-    return typed_graph(spark, base, JUSTICE, JUSTICE_TYPES, "ChargeID", justice_graph)
+    return typed_graph(spark, base, JUSTICE, JUSTICE_TYPES, "ChargeID", justice_graph, JUSTICE_RULES)
 
 
 def health_visit_graph(spark: SparkSession, base: str) -> DataFrame:
