@@ -136,3 +136,21 @@ def match_name(c: str | Column) -> Column:
     """Upper-cased, stripped, collapsed name with one trailing suffix word removed, for matching."""
     t = F.upper(F.regexp_replace(strip(col(c)), r"\s+", " "))
     return F.nullif(strip(F.regexp_replace(t, TRAILING_SUFFIX_PATTERN, "")), F.lit(""))
+
+
+def surname_first(c: str | Column) -> Column:
+    """Struct(first_name, middle_name, last_name) of 'LAST FIRST MIDDLE…' split at white space.
+
+    JR and SR, in any case, with or without dots and commas, are taken out first and follow the last
+    name as ' Jr' or ' Sr'; ' Jr' if both occur. Commas of the last name go. Missing parts are null.
+    """
+    everything = words(c)
+    junior = F.exists(everything, lambda w: w.rlike(r"(?i)^,*JR[.,]*$"))
+    senior = F.exists(everything, lambda w: w.rlike(r"(?i)^,*SR[.,]*$"))
+    rest = F.filter(everything, lambda w: ~w.rlike(r"(?i)^,*(JR|SR)[.,]*$"))
+    last = F.nullif(F.replace(F.get(rest, 0), F.lit(",")), F.lit(""))
+    return F.struct(
+        F.get(rest, 1).alias("first_name"),
+        F.when(F.size(rest) > 2, F.array_join(F.slice(rest, 3, F.size(rest)), " ")).alias("middle_name"),
+        F.concat(last, F.when(junior, " Jr").when(senior, " Sr").otherwise("")).alias("last_name"),
+    )

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import dates
 from blotter.functions.identifiers import entity_id
-from blotter.functions.names import first_middle_last
+from blotter.functions.names import first_middle_last, surname_first
 from blotter.functions.text import clean, clean_collapsed, strip
 from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_graph
-from blotter.session import new_run_dir
+from blotter.operators.repair import numbered_copies
+from blotter.session import new_run_dir, use_utc, written
 from blotter.sources.files import read_table
 
 DEFENDANTS, CHARGES = "court_defendants", "court_charges"
@@ -112,6 +114,30 @@ def court_case_graph(spark: SparkSession, base: str) -> DataFrame:
     return write_graph(spark, g, new_run_dir(spark, "court_case_graph"))
 
 
+def prosecutor_referral_graph(referrals: DataFrame, out: str | None = None) -> DataFrame:
+    """Add referrals (da_case, defendant, referred) to the court data and return one row per referral.
+
+    No key identifies a defendant, so each row makes its own; its id comes from the row's content and,
+    for equal rows, their number, and is the same on every run. Rows of one case number share a case.
+    Writes the case and defendant tables and the edges between them.
+    """
+    spark = referrals.sparkSession
+    use_utc(spark)
+    root = out or new_run_dir(spark, "prosecutor_referral_graph")
+    rows = numbered_copies(referrals.select("da_case", "defendant", "referred"))
+    dated = dates.with_walls(rows, {"day": ("referred", dates.JAIL_LAYOUTS)}, placeholders=dates.JAIL_PLACEHOLDERS)
+    dated = dated.withColumn("name", surname_first("defendant"))
+    row_key = F.sha2(F.to_json(F.struct("da_case", "defendant", "referred", "copy")), 256)
+    typed = written(dated.select(row_key.alias("row_key"), clean("da_case").alias("da_case"), F.to_date("day").alias("referred"), "name.*"), f"{root}/referrals")
+
+    names = {n: F.col(n) for n in ("first_name", "middle_name", "last_name")}
+    defendant = EntitySet("defendant", {"row_key": F.col("row_key")}, names)
+    case = EntitySet("case", {"da_case": F.col("da_case")}, {"referred": F.col("referred")})
+    graph = Graph({e.name: build_entity_set([(typed, [e])]) for e in (case, defendant)}, {"appears_in": build_edge_set([(typed, [EdgeSet("appears_in", defendant, case)])])})
+    write_graph(spark, graph, f"{root}/graph")
+    return typed.select(entity_id("defendant", F.col("row_key")).alias("defendant_id"), "da_case", "referred", *names)
+
+
 # DuckDB statements over the same Parquet tables that state these jobs' results independently.
 DEFENDANT_CASE_COUNTS_SQL = r"""
 WITH k AS (

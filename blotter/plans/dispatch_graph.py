@@ -30,10 +30,25 @@ from blotter.sources.files import read_table
 AS_OF = dt.datetime(2017, 12, 31)
 
 
+# The columns of each extract that the graph is made of.
+CALL_COLUMNS = "Dis_ID Dis_No CFS_DateTimeJanet TYPE_ID TYPE_CLASS Priority ClearedBy Case_Number ZONE_ID Dis_Zone LAddress LPhone Operator".split()
+PERSON_COLUMNS = "ID Dis_ID OName DOB OAddress OPhone CellPhone OSex ORace SSN MNI_No Type MAKE MODEL LIC LIS VIN Color".split()
+UNIT_COLUMNS = "Dispatch_Type_ID Dis_ID Unit OfficerID TimeDisp TimeComp Type_ID Disposition".split()
+
+
 def _personnel(user: Column, officer: Column) -> EntitySet:
     return EntitySet("personnel", key={"system_user_id": user.cast("long"), "officer_id": officer})
 
 
+def _person_of(personnel: EntitySet) -> EntitySet:
+    """The person behind a personnel key; a part of its own keeps it apart from people who are known by an ID."""
+    return EntitySet("person", key={"person_id": F.lit(None).cast("long"), **personnel.key})
+
+
+def _works_as(personnel: EntitySet) -> EdgeSet:
+    return EdgeSet("works_as", _person_of(personnel), personnel)
+
+
 def staged_calls(calls: DataFrame) -> DataFrame:
     return calls.withColumns({"call_wall": wall("CFS_DateTimeJanet"), "addr": standard_address(clean("LAddress")),
                               "operator_id": numbers.strict_long("Operator")})
@@ -51,8 +66,7 @@ def staged_persons(persons: DataFrame) -> DataFrame:
 
 def staged_units(units: DataFrame, staff: DataFrame) -> DataFrame:
     """Unit rows with their officer resolved to a staff user when the cleaned officer id matches one."""
-    users = staff.select(officer_id("OfficerId").alias("officer_key"), F.col("SystemUserId").alias("unit_user")).filter(
-        "officer_key is not null").dropDuplicates(["officer_key"])
+    users = staff.groupBy(officer_id("OfficerId").alias("officer_key")).agg(F.min("SystemUserId").alias("unit_user")).filter("officer_key is not null")
     staged = units.withColumns({"officer_key": officer_id("OfficerID"), "disp_wall": wall("TimeDisp"), "comp_wall": wall("TimeComp")})
     return staged.join(users, "officer_key", "left")
 
@@ -65,9 +79,9 @@ def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, pe
     there once and every set is built from those tables, instead of re-deriving
     them per set; this also cuts the lineage each set's shuffle depends on.
     """
-    c = staged_calls(calls)
-    p = staged_persons(persons)
-    u = staged_units(units, staff)
+    c = staged_calls(calls.select(CALL_COLUMNS))
+    p = staged_persons(persons.select(PERSON_COLUMNS))
+    u = staged_units(units.select(UNIT_COLUMNS), staff)
     if stage_root:
         spark = calls.sparkSession
         write_all([(c, f"{stage_root}/calls"), (p, f"{stage_root}/persons"), (u, f"{stage_root}/units")])
@@ -82,7 +96,8 @@ def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, pe
                              props={"text": F.coalesce("addr.street", "addr.intersection")})
     person_address = EntitySet("address", key={"address_key": F.col("addr.address_key")},
                                props={"text": F.coalesce("addr.street", "addr.intersection")}, where=F.col("is_person"))
-    person = EntitySet("person", key={"person_id": F.col("ID")}, where=F.col("is_person"), props={
+    no_personnel = {"system_user_id": F.lit(None).cast("long"), "officer_id": F.lit(None).cast("string")}
+    person = EntitySet("person", key={"person_id": F.col("ID"), **no_personnel}, where=F.col("is_person"), props={
         "name": clean_collapsed("OName"), "first_name": F.col("parts.first_name"), "last_name": F.col("parts.last_name"),
         "birth_date": F.col("dob"), "sex": clean("OSex"), "race": recode(clean("ORace"), RACE_LETTERS),
         "ssn": clean("SSN"), "mni": clean("MNI_No")})
@@ -110,7 +125,7 @@ def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, pe
     graph = Graph(
         entities={
             "call": build_entity_set([(c, [call])]),
-            "person": build_entity_set([(p, [person])]),
+            "person": build_entity_set([(p, [person]), (staff, [_person_of(staff_personnel)]), (c, [_person_of(operator)]), (u, [_person_of(unit_officer)])]),
             "personnel": build_entity_set([(staff, [staff_props]), (c, [operator]), (u, [unit_officer])]),
             "unit": build_entity_set([(u, [unit])]),
             "zone": build_entity_set([(c, [zone])]),
@@ -119,7 +134,7 @@ def dispatch_graph_sets(staff: DataFrame, calls: DataFrame, units: DataFrame, pe
             "vehicle": build_entity_set([(p, [vehicle])]),
         },
         edges={
-            "works_as": build_edge_set([(u, [EdgeSet("works_as", unit_officer, unit)])]),
+            "works_as": build_edge_set([(staff, [_works_as(staff_personnel)]), (c, [_works_as(operator)]), (u, [_works_as(unit_officer)])]),
             "occurred_at": build_edge_set([(c, [EdgeSet("occurred_at", call, call_address)])]),
             "zoned_within": build_edge_set([(c, [EdgeSet("zoned_within", call, zone)])]),
             "received_by": build_edge_set([(c, [EdgeSet("received_by", call, operator)])]),
