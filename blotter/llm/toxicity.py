@@ -21,8 +21,8 @@ from blotter.sources.files import read_table
 BUCKETS = 1 << 16
 DIMS, FILTERS, WIDTHS = 8, 4, (1, 2, 3)
 PAD = 2 * BUCKETS
-# The labelled texts that the classifier is fitted on: at most so many, of at most so many words each.
-SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 20_000
+# The labelled texts that the classifier is fitted on: at most so many, and no more once they have so many words in all.
+SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 20_000_000
 # Frequent function words of the languages with a threshold of their own.
 FUNCTION_WORDS = {
     "de": "der die und den das von zu mit sich auf für ist im nicht ein",
@@ -168,18 +168,24 @@ class TextClassifier:
         return 1 / (1 + np.exp(-np.clip(z - self.shift[language], -30, 30)))
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextClassifier:
-    """A classifier from at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
+def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_words: int = SAMPLE_WORDS) -> TextClassifier:
+    """A classifier from at most ``sample_rows`` labelled documents, taken in the order of a hash of their ids.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0, 1). Rows
     without an id or a label teach nothing, of repeated labels the highest counts, and null texts are
-    empty. Texts of over ``SAMPLE_WORDS`` words are left out of the sample.
+    empty. Texts of any length take part whole; the sample ends early where it reaches ``sample_words``.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     known = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_rows short rows
-    hashed = with_computed(known, "text", "ids binary", lambda: lambda texts: [[i.tobytes() if len(i) <= SAMPLE_WORDS else None for i in map(word_ids, texts)]])
-    rows = sorted((r.doc_id, r.ids, r.toxic) for r in hashed.select("doc_id", "ids", "toxic").where("ids is not null").toLocalIterator())
+    hashed = with_computed(known, "text", "ids binary", lambda: lambda texts: [[word_ids(t).tobytes() for t in texts]])
+    rows, held = [], 0
+    for row in hashed.select("doc_id", "ids", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "ids").toLocalIterator():
+        rows.append((row.doc_id, row.ids, row.toxic))
+        held += len(row.ids) // 8
+        if held >= sample_words:
+            break
+    rows.sort()
     texts = [np.frombuffer(ids, "i4").reshape(-1, 2) for _, ids, _ in rows]
     return TextClassifier(texts, np.array([int(t > 0) for *_, t in rows]))
 
@@ -201,7 +207,7 @@ def with_toxicity(documents: DataFrame, model: TextClassifier) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them; ``held_out`` marks the rest."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     model = fit(documents, read_table(spark, sf_dir, "labels").where(~held_out))
     scored = with_toxicity(documents, model)

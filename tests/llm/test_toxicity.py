@@ -29,6 +29,13 @@ def test_odd_rows(spark):
         assert len(rows) == 4 and all(0 <= r.toxicity <= 1 for r in rows)
 
 
+def test_very_long_labelled_texts_teach(spark):
+    docs = spark.createDataFrame([(1, "vile " + "word " * 25_000), *((i, f"kind {i}") for i in range(2, 40))], "doc_id long, text string")
+    labels = spark.range(1, 40).selectExpr("id as doc_id", "int(id = 1) as toxic")
+    assert fit(docs, labels).trained
+    assert not fit(docs, labels, sample_words=1).trained  # full after a single text
+
+
 def test_held_out_documents(spark, sf001):
     sf01 = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet"))
