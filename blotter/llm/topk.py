@@ -20,6 +20,9 @@ from blotter.sources.files import read_table
 BLOCK_ROWS = 4096
 # Scores below this size take part in exact integer keys together with a row's place in its block.
 SCORE_BOUND = 2**50
+# Vectors with a component of this size or more go to blocks of their own, so that others keep to the fast way.
+LARGE = 2**20
+MOST = 2**63 - 1
 
 
 def blocks(vectors: DataFrame, scale: float) -> DataFrame:
@@ -30,7 +33,7 @@ def blocks(vectors: DataFrame, scale: float) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        held: dict[tuple, list] = {}
 
         def block(rows: list) -> pa.RecordBatch:
             rows.sort(key=lambda r: r[0])
@@ -44,10 +47,11 @@ def blocks(vectors: DataFrame, scale: float) -> DataFrame:
                     continue
                 x = np.floor(scale * values.to_numpy().astype("f8"))
                 if np.isfinite(x).all():
-                    rows = held.setdefault(len(x), [])
+                    kind = len(x), bool(np.abs(x).max() >= LARGE)
+                    rows = held.setdefault(kind, [])
                     rows.append((i, x))
                     if len(rows) == BLOCK_ROWS:
-                        yield block(held.pop(len(x)))
+                        yield block(held.pop(kind))
         for rows in held.values():
             yield block(rows)
 
@@ -57,7 +61,7 @@ def blocks(vectors: DataFrame, scale: float) -> DataFrame:
 def tile_best(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple:
     """(query, id, score) of each query's ``k`` best rows of a block; ties go to the smaller id."""
     if np.abs(matrix).max() * np.abs(queries).max() * matrix.shape[1] >= SCORE_BOUND:
-        raise OverflowError("components are too large for exact scores")
+        return large_best(ids, matrix, query_ids, queries, k)
     n = len(ids)
     found = []
     for start in range(0, len(queries), 256):
@@ -72,6 +76,17 @@ def tile_best(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, querie
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def large_best(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple:
+    """``tile_best`` with integers of any size; scores that a long can't hold become the nearest that it can."""
+    columns = np.array([[int(x) for x in row] for row in matrix], object).T
+    found = []
+    for query, wanted in zip(query_ids.tolist(), queries):
+        scores = [min(max(s, -MOST), MOST) for s in np.array([int(x) for x in wanted], object) @ columns]
+        ranked = sorted((-s, i) for s, i in zip(scores, ids.tolist()) if i != query)[:k]
+        found += [(query, i, -s) for s, i in ranked]
+    return tuple(np.array([f[c] for f in found], "i8") for c in range(3))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` rows of highest inner product for each query, ties to the smaller id.
 
@@ -84,8 +99,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> DataF
     for name, df in (("rows", vectors), ("queries", queries)):
         blocks(df, scale).write.parquet(f"{folder}/{name}")
     read = vectors.sparkSession.read.parquet
-    asked = read(f"{folder}/queries").select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), F.col("width").alias("query_width"))
-    tiles = read(f"{folder}/rows").crossJoin(asked).where("width = query_width")  # of blocks, not of rows
+    # Each data block goes to one of as many groups as there are shuffle partitions, and the query blocks to all of them.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = read(f"{folder}/queries").select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), "width", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    tiles = read(f"{folder}/rows").withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).join(asked, ["width", "group"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

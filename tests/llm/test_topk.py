@@ -19,3 +19,16 @@ def test_all_pairs_give_the_same(spark):
         assert [got[i][k + 1] for k in range(7)] == [(j, -s) for s, j in want]
     assert len(got) == 15
     assert top_k(df.limit(0), df.limit(0), 3, 1.0).count() == 0
+
+
+def test_components_of_any_size(spark):
+    rows = [(1, [1e9, 1.0]), (2, [1e9, 2.0]), (3, [0.5, -1.0]), (4, [1e12, 1e12]), (5, [1e300, 0.0]), (6, [-3.0, 7.0])]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    got = {}
+    for r in top_k(df, df, 3, 64.0).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.id, r.score))
+    exact = {i: [int(np.floor(64 * x)) for x in v] for i, v in rows}
+    held = lambda s: max(min(s, 2**63 - 1), -(2**63) + 1)
+    for i in exact:
+        want = sorted((-held(sum(a * b for a, b in zip(exact[i], exact[j]))), j) for j in exact if j != i)[:3]
+        assert sorted(got[i]) == [(k, j, -s) for k, (s, j) in enumerate(want, 1)]
