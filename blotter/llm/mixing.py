@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.session import new_run_dir
+from blotter.session import new_run_dir, written
 from blotter.sources.files import read_table
 
 # Weights of the sources in order of their names, repeating.
@@ -97,22 +97,29 @@ def with_copies(documents: DataFrame, tilts: DataFrame) -> DataFrame:
     Columns of the added names are replaced; equal inputs always give equal copies.
     """
     documents = documents.drop("copies", "source_size", "target").alias("d")
-    rated = documents.join(tilts.alias("t"), F.expr("d.source <=> t.source")).select("d.*", "source_size", "target", "n", "tilt")
-    mean = F.col("source_size") / F.col("n")
+    tilts = tilts.withColumnsRenamed({"n": "__n", "tilt": "__tilt"}).alias("t")
+    rated = documents.join(tilts, F.expr("d.source <=> t.source")).select("d.*", "t.source_size", "t.target", "__n", "__tilt")
+    mean = F.col("source_size") / F.col("__n")
     full = F.col("target") >= MAX_COPIES * F.col("source_size") * (1 - 1e-9)
-    rate = F.when(full, float(MAX_COPIES)).otherwise(F.exp(F.least(F.col("tilt") * F.col("size") / mean, F.log(F.lit(float(MAX_COPIES))))))
+    rate = F.when(full, float(MAX_COPIES)).otherwise(F.exp(F.least(F.col("__tilt") * F.col("size") / mean, F.log(F.lit(float(MAX_COPIES))))))
     rated = rated.withColumn("__rate", F.when(F.col("size") > 0, rate).otherwise(1.0))
-    rated = rated.withColumn("__part", F.expr(f"pmod(xxhash64(doc_id, size), cast(ceil(n / {ROUNDED_ROWS}) as long))"))
+    rated = rated.withColumn("__part", F.expr(f"pmod(xxhash64(doc_id, size), cast(ceil(__n / {ROUNDED_ROWS}) as long))"))
     order = Window.partitionBy("source", "__part").orderBy(F.desc("size"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     upto = F.sum("__rate").over(order)
     copies = F.floor(upto + 0.5) - F.floor(upto - F.col("__rate") + 0.5)
     copies = F.when(F.col("__rate") == MAX_COPIES, MAX_COPIES).otherwise(F.least(copies, F.lit(MAX_COPIES)))
-    return rated.withColumn("copies", copies.cast("int")).drop("__rate", "__part", "n", "tilt")
+    return rated.withColumn("copies", copies.cast("int")).drop("__rate", "__part", "__n", "__tilt")
 
 
 def balance(documents: DataFrame) -> DataFrame:
-    """``with_copies`` for documents' own sizes and sources; an empty table stays empty."""
-    return with_copies(documents, source_tilts(documents, source_targets(documents)))
+    """``with_copies`` for documents' own sizes and sources; an empty table stays empty.
+
+    The tilts, one row for each source, are written first: their size then lets the planner send them
+    to all tasks, and no source's documents meet in one.
+    """
+    sized = documents.select("source", "size")
+    tilts = source_tilts(sized, source_targets(sized))
+    return with_copies(documents, written(tilts, f"{new_run_dir(documents.sparkSession, 'source_tilts')}/tilts"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

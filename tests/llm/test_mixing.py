@@ -23,7 +23,7 @@ def test_targets_and_copies(spark):
     rng = np.random.default_rng(0)
     counts = {"a": 40, "b": 3000, "ß": 900, "z": 500, None: 60}
     rows = [(i, s, int(rng.lognormal(4, 1))) for s, n in counts.items() for i in range(n)] + [(1, "a", 0), (1, "a", 0), (None, "b", 7)]
-    df = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("copies", F.lit("old"))
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumns({c: F.lit("old") for c in ("copies", "n", "tilt")})
     names = ["a", "b", "z", "ß", None]
     sizes = [sum(r[2] for r in rows if r[1] == s) for s in names]
     targets = {r.source: r.target for r in source_targets(df).collect()}
