@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed
 from blotter.llm.key_filter import key_filter, possible
-from blotter.session import new_run_dir
+from blotter.session import discard, new_run_dir
 from blotter.sources.files import read_table
 
 LENGTH, GRAM = 100, 56
@@ -180,6 +180,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     shared = staged(spread(texts, "start last gram stretch", repeated_stretches), "shared")
     ranked = staged(not_first(shared, ["gram", "stretch"], staged), "ranked")
+    discard(spark, f"{folder}/shared")
 
     several = ranked.where("not again").groupBy("gram").agg(F.count_distinct("stretch").alias("n")).where("n > 1").select("gram")
     open_ = ranked.where("not again").join(several, "gram").groupBy("id", "part").agg(F.collect_list(F.struct("start", "last")).alias("ranges"))
@@ -192,7 +193,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     removed = removed.groupBy("id", "part").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
     kept = [c for c in documents.columns if c not in ("kept", "spans", "__repeated")]
-    joined = documents.select(*(f"`{c}`" for c in kept), *key).join(removed, ["id", "part"], "left")
+    own = [key[0].alias("__id"), key[1].alias("__part")]
+    joined = documents.select(*(f"`{c}`" for c in kept), *own).join(removed.withColumnsRenamed({"id": "__id", "part": "__part"}), ["__id", "__part"], "left")
     joined = joined.select(*(f"`{c}`" for c in kept), F.struct("text", "ranges").alias("__cut"))
 
     def cut(values: list[dict]) -> list[list]:

@@ -21,7 +21,7 @@ def brute_force(rows, length):
 
 
 def same(spark, rows, length=100):
-    df = spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id long, text string, kept string").repartition(5)
+    df = spark.createDataFrame([(i, t, "old", "x", 5) for i, t in rows], "doc_id long, text string, kept string, id string, part long").repartition(5)
     got = without_repeats(df, length).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (bytes(r.kept), len(r.spans)) for r in got} == brute_force(rows, length)
