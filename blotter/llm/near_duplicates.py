@@ -7,8 +7,9 @@ with a chance equal to their similarity. Branches are handled in two passes:
 1. Every set of a branch is compared with one pivot. That already joins most copies of a group,
    with a number of comparisons that grows with the branch and not with its square.
 2. Only branches that still hold several components need more. Where few sets lie outside the
-   largest component, these are compared with all others of the branch; else the branch is split by
-   further tokens. Each path down a tree has tokens of its own, and every third split is made by two
+   largest component, these are compared with all others of the branch. A crowd of more is compared
+   exhaustively within one task, which gives no more edges than it has sets; only branches too large
+   for that are split by further tokens. Each path down a tree has tokens of its own, and every third split is made by two
    tokens side by side, which makes up for the near pairs that a token parts. Sets that never part are compared all the same, so nothing is capped.
 
 Comparisons first count the agreeing one-bit minwise digests, then the full sets decide.
@@ -17,6 +18,7 @@ Comparisons first count the agreeing one-bit minwise digests, then the full sets
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ BITS = 64
 MOST_DIFFERENT = 18
 # Sets outside a branch's largest component that are compared with the whole branch.
 FEW = 32
+# Sets of a branch that one task compares with one another.
+CROWD = 2048
 _MIX = np.random.default_rng(7).integers(1, 2**63, (3, BITS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -93,18 +97,57 @@ def alike(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_DIFFERENT
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full sets reach the similarity, as edges."""
-    wanted = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct().join(nodes.select("node", "doc_id"), "node")
+def full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) for the nodes in ``wanted``."""
+    wanted = wanted.distinct().join(nodes.select("node", "doc_id"), "node")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id")
     sets = with_computed(texts, "text", "digest binary, shingles array<long>", lambda: lambda texts: _digests_and_sets(texts, size))
-    sets = sets.where("digest = node").dropDuplicates(["node"]).select("node", "shingles")  # an id may have other texts too
+    return sets.where("digest = node").dropDuplicates(["node"]).select("node", "shingles")  # an id may have other texts too
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (src, dst) whose full sets reach the similarity, as edges."""
+    sets = full_sets(pairs.select(F.col("src").alias("node")).union(pairs.select("dst")), nodes, documents, size)
     held = pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
     held = held.join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst")
     both = F.size(F.array_intersect("a", "b"))
     return held.where(100 * both >= percent * (F.size("a") + F.size("b") - both)).select("src", "dst")
 
 
+def linked(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    first = np.arange(len(near))
+    while True:
+        lower = np.minimum(first, np.where(near, first, len(near)).min(1))
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def crowd_edges(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (src, dst) that join all sets of each crowd (branch, node) that links within it lead to."""
+
+    def compare(crowd: pa.Table) -> pa.Table:
+        nodes, shingles = crowd["node"].to_pylist(), crowd["shingles"].combine_chunks()
+        owners = np.repeat(np.arange(len(nodes)), shingles.value_lengths().to_numpy())
+        sizes = np.bincount(owners, minlength=len(nodes))
+        _, place, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        often = times[place] > 1  # others are in no intersection
+        owners, place = owners[often], np.unique(place[often], return_inverse=True)[1]
+        both = np.zeros((len(nodes), len(nodes)), "f4")
+        for start in range(0, place.max(initial=-1) + 1, CROWD):
+            own = (place >= start) & (place < start + CROWD)
+            part = np.zeros((len(nodes), CROWD), "f4")
+            part[owners[own], place[own] - start] = 1
+            both += part @ part.T
+        first = linked(100 * both >= percent * (sizes[:, None] + sizes - both))
+        moved = np.flatnonzero(first != np.arange(len(nodes)))
+        return pa.table({"src": pa.array([nodes[first[i]] for i in moved], pa.binary()), "dst": pa.array([nodes[i] for i in moved], pa.binary())})
+
+    return crowds.join(sets, "node").select("branch", "node", "shingles").groupBy("branch").applyInArrow(compare, "src binary, dst binary")
+
+
 def _digests_and_sets(texts: list[str | None], size: int) -> list[list]:
     sets = [shingle_set(t, size) for t in texts]
     return [[xxhash.xxh3_128_digest(s.tobytes()) for s in sets], [s.view(np.int64) for s in sets]]
@@ -143,25 +186,31 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     labels = staged(component_labels(edges), "labels")
 
     rows = branches.join(labels, "node", "left").select("branch", "path", "node", "bits", F.coalesce("label", "node").alias("label"))
-    rest = None
+    rest = crowds = None
     for depth, paths in enumerate([*split_paths(), None]):
         counts = rows.groupBy("branch", "label").count().groupBy("branch")
-        counts = counts.agg((F.sum("count") - F.max("count")).alias("outside"), F.max_by("label", F.struct("count", "label")).alias("largest"))
+        counts = counts.agg(F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("outside"), F.max_by("label", F.struct("count", "label")).alias("largest"))
         mixed = staged(rows.join(counts.where("outside > 0"), "branch"), f"mixed_{depth}")
         last = paths is None
-        few = mixed if last else mixed.where(F.col("outside") <= FEW)
+        few = mixed.where((F.col("outside") <= FEW) | (F.lit(last) & (F.col("size") > CROWD)))
         pairs = few.where("label != largest").alias("x").join(few.alias("y"), "branch")
         pairs = pairs.where("x.label != y.label and (y.label = y.largest or x.node < y.node)").where(alike("x.bits", "y.bits"))
         pairs = pairs.select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst"))
         rest = pairs if rest is None else rest.union(pairs)
-        many = mixed.where(F.col("outside") > FEW)
+        crowd = mixed.where((F.col("outside") > FEW) & (F.col("size") <= CROWD)).select("branch", "node")
+        crowds = crowd if crowds is None else crowds.union(crowd)
+        many = mixed.where((F.col("outside") > FEW) & (F.col("size") > CROWD))
         if last or many.isEmpty():
             break
         ways = ways_of(depth)
         deeper = many.withColumn("path", F.explode(F.array(*(F.col("path") * ways + way for way in range(ways)))))
         deeper = deeper.join(nodes.select("node", "tokens"), "node").withColumn("token", F.get("tokens", F.get(F.lit([p[-1] for p in paths]), "path")))
         rows = staged(crowded(deeper.select(F.xxhash64("branch", "path", "token").alias("branch"), "path", "node", "bits", "label")), f"branches_{depth + 1}")
-    more = staged(confirmed(staged(rest.distinct(), "rest"), nodes, documents, shingle_words, percent), "more_edges")
+    more = confirmed(staged(rest.distinct(), "rest"), nodes, documents, shingle_words, percent)
+    crowds = staged(crowds, "crowds")
+    if not crowds.isEmpty():
+        more = more.union(crowd_edges(crowds, full_sets(crowds.select("node"), nodes, documents, shingle_words), percent))
+    more = staged(more, "more_edges")
     if not more.isEmpty():
         labels = staged(component_labels(edges.union(more)), "all_labels")
 
