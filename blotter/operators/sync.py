@@ -100,21 +100,23 @@ class SnapshotStore:
         v = self.version() + 1
         folder = f"load={v}-{uuid.uuid4().hex}"  # a load that stopped before its manifest leaves a folder behind
         loads = {name: with_bucket(load, keys, self.buckets) for name, (_, load, keys) in sets.items()}
-        write_all([(load, f"{self.root}/{folder}/_loads/{name}") for name, load in loads.items()])
+        merging = [name for name in sets if name in known and mode.get(name, "merge") == "merge"]
+        # Loads that become a set as they are go to its buckets at once; others wait until it is known which buckets they touch.
+        write_all([(loads[n].repartition("bucket"), f"{self.root}/{folder}/{n}") for n in sets if n not in merging], by=("bucket",))
+        write_all([(loads[n], f"{self.root}/{folder}/_loads/{n}") for n in merging])
 
         targets, rows = [], dict(known)
         for name, (kind, _, keys) in sets.items():
-            load = self.spark.read.schema(loads[name].schema).parquet(f"{self.root}/{folder}/_loads/{name}")
+            load = self.spark.read.schema(loads[name].schema).parquet(f"{self.root}/{folder}/{'_loads/' * (name in merging)}{name}")
             touched = [str(r.bucket) for r in load.select("bucket").distinct().collect()]
             new, paths = load, {}
-            if name in known and mode.get(name, "merge") == "merge":
+            if name in merging:
                 paths = known[name]["buckets"]
-                stored = self._read(known[name], touched)
-                both = stored.unionByName(load.drop("bucket"), allowMissingColumns=True)
+                both = self._read(known[name], touched).unionByName(load.drop("bucket"), allowMissingColumns=True)
                 new = with_bucket(merge.get(name, merger(kind, keys))(both), keys, self.buckets)
+                if touched:
+                    targets.append((new.repartition("bucket"), f"{self.root}/{folder}/{name}"))
             paths = paths | {b: f"{folder}/{name}/bucket={b}" for b in touched}
-            if touched:
-                targets.append((new.repartition("bucket"), f"{self.root}/{folder}/{name}"))
             rows[name] = {"set_name": name, "kind": kind, "schema": new.drop("bucket").schema.json(), "buckets": paths, "batch_id": known.get(name, {}).get("batch_id")}
         write_all(targets, by=("bucket",))
 
