@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import dates
 from blotter.functions.names import match_name
-from blotter.functions.text import clean, strip
+from blotter.functions.text import clean, clean_collapsed, strip
+from blotter.operators.components import component_labels
+from blotter.operators.joins import salted_join
 from blotter.plans import agency as agency_jobs
 from blotter.plans import jail as jail_jobs
-from blotter.session import use_utc
+from blotter.session import new_run_dir, use_utc, written
 from blotter.sources.files import read_table
 
 
@@ -65,6 +68,43 @@ def person_resolution(spark: SparkSession, base: str) -> DataFrame:
     return j.join(a, key).select("mni", "agency", "local_id").distinct()
 
 
+def source_people(source: str, rows: DataFrame, person: str, ssn: str | None, last: str, first: str, birth: str, layout: str) -> DataFrame:
+    """(source, source_id, traits) for each row with an id; traits are the number and the name with birth date that link people."""
+    number = F.regexp_replace(F.col(ssn) if ssn else F.lit(None).cast("string"), r"[-\s]", "")
+    number = F.when(number.rlike("^[0-9]{9}$"), F.concat(F.lit("~ssn:"), number))
+    born = dates.parse_date(strip(birth), (layout,))
+    name = [F.upper(clean_collapsed(c)) for c in (last, first)]
+    named = F.when(name[0].isNotNull() & name[1].isNotNull() & born.isNotNull(), F.concat(F.lit("~name:"), F.to_json(F.array(*name, born.cast("string")))))
+    made = rows.select(F.lit(source).alias("source"), clean(person).alias("source_id"), F.array_compact(F.array(number, named)).alias("traits"))
+    return made.where("source_id is not null")
+
+
+def master_person_index(spark: SparkSession, base: str) -> DataFrame:
+    """One entry for each real person of the justice, county jail and health extracts, and the source people who belong to it.
+
+    People who share a social security number, or name and birth date, are the same, and so are those
+    whom a chain of such links joins. Traits take part as nodes of their own, so one that many people
+    share costs an edge for each of them, not for each pair.
+    """
+    use_utc(spark)
+    county = read_table(spark, base, "police_files").where("county_bookings is not null").select("county_bookings.*")
+    name = "LastName", "FirstName", "BirthDate"
+    people = (
+        source_people("justice", read_table(spark, base, "justice_records"), "SubjectIdentification", "SocialSecurityNumber", *name, "M/d/yyyy")
+        .union(source_people("county", county, "insno_a", "ssno", "l_name", "f_name", "dt_ob", "M/d/yy"))
+        .union(source_people("health", read_table(spark, base, "health_visits"), "SubjectIdentification", None, *name, "yyyy-MM-dd"))
+    )
+    folder = new_run_dir(spark, "master_person_index")
+    node = F.concat_ws(":", "source", "source_id")  # '~' sorts traits behind all people
+    links = written(people.select("source", "source_id", node.alias("src"), F.explode_outer("traits").alias("dst")).distinct(), f"{folder}/links")
+    labels = component_labels(links.where("dst is not null"))
+    persons = links.select("source", "source_id", "src").distinct().join(labels.withColumnRenamed("node", "src"), "src", "left")
+    persons = written(persons.select("source", "source_id", F.coalesce("label", "src").alias("master")), f"{folder}/persons")
+    sizes = persons.groupBy("master").agg(F.count(F.lit(1)).alias("members"))
+    master = F.split("master", ":", 2)
+    return salted_join(persons, sizes, "master").select("source", "source_id", master[0].alias("master_source"), master[1].alias("master_id"), "members")
+
+
 def edge_rule_check(spark: SparkSession, base: str) -> DataFrame:
     """Child rows whose parent entity is missing, per parent-child rule and missing id."""
     calls = read_table(spark, base, "dispatch_calls").select(F.col("Dis_ID").alias("id")).distinct()
