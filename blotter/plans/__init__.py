@@ -59,7 +59,8 @@ JOBS = {
     "booking_home_graph": "police:booking_home_graph", "group_membership_graph": "police:group_membership_graph",
     "dispatch_graph_stream": "streams:dispatch_graph_stream",
     "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
-    "master_person_index": "people:master_person_index",
+    "master_person_index": "people:master_person_index", "person_timeline": "people:person_timeline",
+    "rebooking_rates": "jail:rebooking_rates",
     "edge_rule_check": "people:edge_rule_check", "person_match_model": "matching:person_match_model",
 }
 

@@ -10,8 +10,10 @@ from blotter.functions.names import match_name
 from blotter.functions.text import clean, clean_collapsed, strip
 from blotter.operators.components import component_labels
 from blotter.operators.joins import salted_join
+from blotter.operators.order import numbered
 from blotter.plans import agency as agency_jobs
 from blotter.plans import jail as jail_jobs
+from blotter.plans.dispatch_common import wall
 from blotter.session import new_run_dir, use_utc, written
 from blotter.sources.files import read_table
 
@@ -68,6 +70,22 @@ def person_resolution(spark: SparkSession, base: str) -> DataFrame:
     return j.join(a, key).select("mni", "agency", "local_id").distinct()
 
 
+def person_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Every dated call, booking and release of each numbered person, in order, with the hours since the one before."""
+    use_utc(spark)
+    calls = read_table(spark, base, "dispatch_calls").groupBy("Dis_ID").agg(F.min(wall("CFS_DateTimeJanet")).alias("at"))
+    named = read_table(spark, base, "dispatch_persons").select(clean("MNI_No").alias("mni"), "Dis_ID").distinct()
+    called = named.join(calls, "Dis_ID").select("mni", F.lit("call").alias("kind"), F.col("Dis_ID").alias("ref"), dates.to_ntz(F.col("at")).alias("at"))
+    stays = jail_jobs.with_booking_times(read_table(spark, base, "jail_bookings"))
+    moments = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col("Jail_ID").alias("ref"), F.col(c).alias("at")) for kind, c in (("booked", "booked_in"), ("released", "released"))))
+    events = called.union(stays.select(clean("MNI_No").alias("mni"), F.inline(moments))).where("mni is not null and at is not null").distinct()
+    folder = new_run_dir(spark, "person_timeline")
+    placed = written(numbered(events, "mni", ["at", "kind", "ref"], f"{folder}/events", "nth").withColumn("nth", F.col("nth").cast("long")), f"{folder}/placed")
+    before = placed.select("mni", (F.col("nth") + 1).alias("nth"), F.col("at").alias("before"))
+    gap = dates.hours_between(F.col("at"), F.col("before")).alias("gap_hours")
+    return placed.join(before, ["mni", "nth"], "left").select("mni", "kind", "ref", "at", "nth", gap)
+
+
 def source_people(source: str, rows: DataFrame, person: str, ssn: str | None, last: str, first: str, birth: str, layout: str) -> DataFrame:
     """(source, source_id, traits) for each row with an id; traits are the number and the name with birth date that link people."""
     number = F.regexp_replace(F.col(ssn) if ssn else F.lit(None).cast("string"), r"[-\s]", "")
