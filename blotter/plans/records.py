@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.addresses import trailing_coordinates
+from blotter.functions.identifiers import canonical_uuid
 from blotter.functions.names import last_first_one_middle
 from blotter.functions.text import clean, clean_collapsed, joined_text
 from blotter.operators.conform import Declared, conform
@@ -59,7 +60,7 @@ def flat_lists() -> dict[str, FlatList]:
             texts("Name", "City", "Country", "IATA", "ICAO") | typed("Latitude", "Longitude", "Altitude"),
             {"Latitude": NUMBER, "Longitude": NUMBER, "Altitude": NUMBER},
         ),
-        "registered_people": FlatList(texts("first_name", "last_name") | typed("dob"), texts("uuid", "ssn", "sex", "race", "ethnicity"), {"dob": ISO_DATE}),
+        "registered_people": FlatList(texts("first_name", "last_name") | typed("dob"), {"uuid": canonical_uuid("uuid")} | texts("ssn", "sex", "race", "ethnicity"), {"dob": ISO_DATE}),
         "shelter_arrests": FlatList(
             texts("person_id_no"),
             texts("case", "last_name", "first_name", "middle", "sex", "race", "location", "ncic_exp_desc")

@@ -39,3 +39,13 @@ def test_blank_addresses_make_no_entity(spark):
     df = spark.createDataFrame(rows, "NUMBER string, STREET string, UNIT string, CITY string, POSTCODE string")
     entities, _ = flat_entities(df, "address_list", flat_lists()["address_list"])
     assert sorted(r.address for r in entities.collect()) == ["1 OAK ST, AMES, 50010", "AMES"]
+
+
+def test_registered_people_have_canonical_ids(spark):
+    # Made-up rows for the test.
+    good = "0F8FAD5B-D9CB-469F-A165-70867728950E"
+    rows = [("ANN", "DOE", "1990-02-03", f" {good} ", "9"), ("BOB", "ROE", "1990-02-30", "not one", None)]
+    df = spark.createDataFrame([(*r, None, None, None) for r in rows], ", ".join(f"{c} string" for c in "first_name last_name dob uuid ssn sex race ethnicity".split()))
+    entities, rejects = flat_entities(df, "registered_people", flat_lists()["registered_people"])
+    assert {r.first_name: r.uuid for r in entities.collect()} == {"ANN": [good.lower()], "BOB": []}
+    assert [r.raw for r in rejects.collect()] == ["1990-02-30"]
