@@ -32,7 +32,7 @@ def _alternation(items) -> str:
 ORGANISATION_PATTERN = "(?i)" + _WORD_EDGE_BEFORE + "(" + _alternation(ORGANISATION_WORDS) + ")" + _WORD_EDGE_AFTER
 # A suffix token stands between white space or commas and the text's ends.
 SUFFIX_PATTERN = r"(?<![^\s,])(" + _alternation(SUFFIX_WORDS) + r")(?![^\s,])"
-TRAILING_SUFFIX_PATTERN = r"\s+(" + _alternation(SUFFIX_WORDS) + r")$"
+TRAILING_SUFFIX_PATTERN = r"(?:^|\s+)(" + _alternation(SUFFIX_WORDS) + r")$"
 
 
 def without_digits(c: str | Column) -> Column:
@@ -133,7 +133,10 @@ def first_middle_last(c: str | Column) -> Column:
 
 
 def match_name(c: str | Column) -> Column:
-    """Upper-cased, stripped, collapsed name with one trailing suffix word removed, for matching."""
+    """Upper-cased, stripped, collapsed name with one trailing suffix word removed, for matching.
+
+    A name that is blank or nothing but a suffix is null.
+    """
     t = F.upper(F.regexp_replace(strip(col(c)), r"\s+", " "))
     return F.nullif(strip(F.regexp_replace(t, TRAILING_SUFFIX_PATTERN, "")), F.lit(""))
 

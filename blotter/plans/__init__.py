@@ -60,7 +60,9 @@ JOBS = {
     "dispatch_graph_stream": "streams:dispatch_graph_stream",
     "person_cross_source_links": "people:person_cross_source_links", "person_resolution": "people:person_resolution",
     "master_person_index": "people:master_person_index", "person_timeline": "people:person_timeline",
-    "rebooking_rates": "jail:rebooking_rates",
+    "rebooking_rates": "jail:rebooking_rates", "link_review_scores": "people:link_review_scores",
+    "high_utilizers": "health:high_utilizers", "visit_booking_followups": "health:visit_booking_followups",
+    "research_release": "health:research_release",
     "edge_rule_check": "people:edge_rule_check", "person_match_model": "matching:person_match_model",
 }
 

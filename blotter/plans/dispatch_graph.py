@@ -57,7 +57,7 @@ def staged_calls(calls: DataFrame) -> DataFrame:
 def staged_persons(persons: DataFrame) -> DataFrame:
     routed = with_route(persons)
     return routed.withColumns({
-        "dob": dates.parse_date(F.col("DOB"), dates.DISPATCH_DOB_LAYOUTS),
+        "dob": dates.parse_date("DOB", dates.DISPATCH_DOB_LAYOUTS),
         "addr": standard_address(clean("OAddress")),
         "phone": clean(phone_digits(clean("OPhone"))),
         "parts": free_text_parts("OName"),

@@ -11,6 +11,7 @@ from blotter.functions import dates, numbers
 from blotter.functions.names import last_first_all_middles, last_first_one_middle, suffixes, without_suffixes
 from blotter.functions.text import clean, strip
 from blotter.operators.conform import Declared, conform
+from blotter.operators.followups import with_followed
 from blotter.operators.graph import EdgeSet, EntitySet, Graph, build_edge_set, build_entity_set, write_graph
 from blotter.session import new_run_dir, use_utc
 from blotter.sources.files import read_table
@@ -354,20 +355,14 @@ FOLLOW_UP = 365 * 24 * 3600 * 10**6  # microseconds
 def rebooking_rates(spark: SparkSession, base: str) -> DataFrame:
     """Share of releases after which the same person is booked again within 365 days, per year of release.
 
-    Releases so late that the table doesn't cover their 365 days are left out. Events meet by person and
-    stretch of 365 days, so a person with very many bookings is spread over tasks.
+    Releases so late that the table doesn't cover their 365 days are left out.
     """
     use_utc(spark)
     times = with_booking_times(bookings(spark, base)).select(clean("MNI_No").alias("mni"), "booked_in", "released", *(F.unix_micros(F.col(c).cast("timestamp")).alias(n) for c, n in (("booked_in", "start"), ("released", "end"))))
     latest = times.agg(F.max("start")).first()[0] or 0
     known = times.where("mni is not null and start is not null")
-    stretch = F.floor(F.col("at") / FOLLOW_UP)
     out = known.where((F.col("end") >= F.col("start")) & (F.col("end") <= latest - FOLLOW_UP)).select("mni", F.col("end").alias("at"), F.year("released").alias("year"))
-    # A booking can follow releases of its own stretch and of the one before.
-    booked = known.select("mni", F.col("start").alias("at"), F.lit(None).cast("int").alias("year")).withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
-    events = out.withColumn("stretch", stretch).unionByName(booked)
-    after = Window.partitionBy("mni", "stretch").orderBy("at").rangeBetween(1, FOLLOW_UP)
-    followed = events.withColumn("again", F.coalesce(F.max(F.col("year").isNull()).over(after), F.lit(False))).where("year is not null")
+    followed = with_followed(out, known.select("mni", F.col("start").alias("at")), ["mni"], FOLLOW_UP, "again")
     rates = followed.groupBy("year").agg(F.count(F.lit(1)).alias("releases"), F.count_if("again").alias("rebooked"))
     return rates.withColumn("rate", F.col("rebooked") / F.col("releases"))
 

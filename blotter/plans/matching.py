@@ -46,7 +46,7 @@ def dispatch_records(spark: SparkSession, base: str) -> DataFrame:
     parts = df.withColumn("p", free_text_parts("OName"))
     return parts.select(clean("MNI_No").alias("mni"), match_name(F.col("p.last_name")).alias("last"),
                         F.upper(F.col("p.first_name")).alias("first"),
-                        dates.parse_date(F.col("DOB"), dates.DISPATCH_DOB_LAYOUTS).alias("dob"),
+                        dates.parse_date("DOB", dates.DISPATCH_DOB_LAYOUTS).alias("dob"),
                         F.upper(clean("OSex")).alias("sex"))
 
 

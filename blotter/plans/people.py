@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import dates
-from blotter.functions.names import match_name
-from blotter.functions.text import clean, clean_collapsed, strip
+from blotter.functions.names import free_text_parts, match_name
+from blotter.functions.text import clean, clean_collapsed, clean_upper, strip
 from blotter.operators.components import component_labels
 from blotter.operators.joins import salted_join
 from blotter.operators.order import numbered
@@ -36,22 +36,29 @@ def person_cross_source_links(spark: SparkSession, base: str) -> DataFrame:
     return per.withColumn("sources", sources.cast("int"))
 
 
-def jail_match_keys(df: DataFrame) -> DataFrame:
-    """(mni, last, first, birth_date) of booking rows, names normalised for matching."""
+def jail_match_keys(df: DataFrame, *others: str | Column) -> DataFrame:
+    """(mni, last, first, birth_date) and other columns of booking rows, names normalised for matching."""
     name = strip("JName")
     last = match_name(F.substring_index(name, ",", 1))
     after = F.regexp_extract(name, r"(?s)^[^,]*,(.*)$", 1)
     first = F.upper(F.get(F.split(strip(after), r"\s+"), 0))
     return df.select(clean("MNI_No").alias("mni"), last.alias("last"), F.nullif(first, F.lit("")).alias("first"),
-                     F.col("birth_date"))
+                     F.col("birth_date"), *others)
 
 
-def agency_match_keys(df: DataFrame) -> DataFrame:
-    """(agency, local_id, last, first, birth_date) of arrest rows, names normalised for matching."""
+def dispatch_match_keys(df: DataFrame) -> DataFrame:
+    """(mni, last, first, birth_date) of dispatch person rows, names normalised for matching; organisations have none."""
+    named = df.withColumn("__name", free_text_parts("OName"))
+    return named.select(clean("MNI_No").alias("mni"), match_name("__name.last_name").alias("last"), F.upper("__name.first_name").alias("first"),
+                        dates.parse_date("DOB", dates.DISPATCH_DOB_LAYOUTS).alias("birth_date"))
+
+
+def agency_match_keys(df: DataFrame, *others: str | Column) -> DataFrame:
+    """(agency, local_id, last, first, birth_date) and other columns of arrest rows, names normalised for matching."""
     first = F.upper(F.regexp_replace(strip("SuspectFirstName"), r"\s+", " "))
     return df.select(agency_jobs.agency().alias("agency"), agency_jobs.local_id().alias("local_id"),
                      match_name("SuspectLastName").alias("last"), F.nullif(first, F.lit("")).alias("first"),
-                     F.col("birth_date"))
+                     F.col("birth_date"), *others)
 
 
 def person_resolution(spark: SparkSession, base: str) -> DataFrame:
@@ -70,6 +77,45 @@ def person_resolution(spark: SparkSession, base: str) -> DataFrame:
     return j.join(a, key).select("mni", "agency", "local_id").distinct()
 
 
+def link_review_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per police agency, how well links by name and birth date between jail and dispatch agree with the person numbers of both.
+
+    Linked pairs of numbers are counted without being listed, so a name that very many people share
+    costs no more than its rows. Only pairs in which both numbers go by several names, and so could
+    meet twice, are listed to count them once.
+    """
+    use_utc(spark)
+    folder = new_run_dir(spark, "link_review_scores")
+    key = F.when(F.col("last").isNotNull() & F.col("first").isNotNull() & F.col("birth_date").isNotNull(), F.to_json(F.array("last", "first", F.col("birth_date").cast("string"))))
+    agency = F.coalesce(clean_upper("Arrest_Agency"), F.lit("")).alias("agency")  # blank until the end, so that it joins
+    jail = jail_match_keys(jail_jobs.with_booking_times(read_table(spark, base, "jail_bookings")), agency)
+    jail = written(jail.where("mni is not null").select("agency", "mni", key.alias("key")).distinct(), f"{folder}/jail")
+    dispatch = dispatch_match_keys(read_table(spark, base, "dispatch_persons"))
+    dispatch = written(dispatch.where("mni is not null").select("mni", key.alias("key")).distinct(), f"{folder}/dispatch")
+
+    def with_names(rows: DataFrame, *number: str) -> DataFrame:
+        rows = rows.where("key is not null")
+        return rows.join(rows.groupBy(*number).agg((F.count(F.lit(1)) > 1).alias("several")), list(number))
+
+    left, right = with_names(jail, "agency", "mni"), with_names(dispatch, "mni")
+    several = F.count_if("several")
+    ours = left.groupBy("agency", "key").agg(F.count(F.lit(1)).alias("ours"), several.alias("our_several"))
+    theirs = right.groupBy("key").agg(F.count(F.lit(1)).alias("theirs"), several.alias("their_several"))
+    once = ours.join(theirs, "key").groupBy("agency").agg(F.sum(F.col("ours") * F.col("theirs") - F.col("our_several") * F.col("their_several")).alias("linked"))
+    twice = left.where("several").join(right.where("several").select("key", F.col("mni").alias("other")), "key").select("agency", "mni", "other").distinct()
+    linked = once.union(twice.groupBy("agency").agg(F.count(F.lit(1)))).groupBy("agency").agg(F.sum("linked").alias("linked"))
+
+    people = jail.select("agency", "mni").distinct().join(dispatch.select("mni").distinct(), "mni", "left_semi").groupBy("agency").agg(F.count(F.lit(1)).alias("people"))
+    correct = jail.join(dispatch, ["mni", "key"], "left_semi").select("agency", "mni").distinct().groupBy("agency").agg(F.count(F.lit(1)).alias("correct"))
+    scores = jail.select("agency").distinct()
+    for counts in (people, linked, correct):
+        scores = scores.join(counts, "agency", "left")
+    scores = scores.na.fill(0, ["people", "linked", "correct"])
+    return scores.select(
+        F.nullif("agency", F.lit("")).alias("agency"), "people", "linked", "correct", (F.col("people") - F.col("correct")).alias("missed"),
+        F.try_divide("correct", "linked").alias("precision"), F.try_divide("correct", "people").alias("recall"))
+
+
 def person_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Every dated call, booking and release of each numbered person, in order, with the hours since the one before."""
     use_utc(spark)
