@@ -45,13 +45,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/blotter/{job}/{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
+# Spark's setting to delete a query's shuffle files as soon as it ends, instead of some time after.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, path: str, **options: str) -> DataFrame:
     """``df`` written as Parquet and read back.
 
     Later steps then neither repeat the work before them nor carry its plan, and the planner knows
-    the true size. The files outlive the executors that wrote them.
+    the true size. The files outlive the executors that wrote them. The shuffle files behind them are
+    not needed again, so they go at once: jobs of many steps hold the shuffles of one step only.
     """
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
