@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside delete their shuffle files when they end."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def written(df: DataFrame, path: str, **options: str) -> DataFrame:
     """``df`` written as Parquet and read back.
 
@@ -56,13 +69,8 @@ def written(df: DataFrame, path: str, **options: str) -> DataFrame:
     the true size. The files outlive the executors that wrote them. The shuffle files behind them are
     not needed again, so they go at once: jobs of many steps hold the shuffles of one step only.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(FREE_SHUFFLES, "false")
-    conf.set(FREE_SHUFFLES, "true")
-    try:
+    with freed_shuffles(df.sparkSession):
         df.write.options(**options).parquet(path)
-    finally:
-        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
