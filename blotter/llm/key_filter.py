@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import freed_shuffles
+
 # 32 MB of bits, in pages of 4 KB.
 SLOTS, PAGE = 268_435_399, 1 << 15
 
@@ -19,8 +21,10 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     slot = F.pmod("key", F.lit(SLOTS))
     pages = keys.groupBy(F.floor(slot / PAGE).alias("page")).agg(F.bitmap_construct_agg(slot % PAGE).alias("bits"))
     bits = np.zeros((SLOTS // PAGE + 1, PAGE // 8), np.uint8)
-    for row in pages.toLocalIterator():
-        bits[row.page] = np.frombuffer(row.bits, np.uint8)
+    with freed_shuffles(keys.sparkSession):
+        found = pages.toArrow()
+    for page, own in zip(found["page"].to_pylist(), found["bits"].to_pylist()):
+        bits[page] = np.frombuffer(own, np.uint8)
     return bits.ravel()
 
 

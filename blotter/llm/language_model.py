@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed, words
 from blotter.llm.key_filter import key_filter, possible
-from blotter.session import new_run_dir
+from blotter.session import discard, new_run_dir, written
 from blotter.sources.files import read_table
 
 # Least gain of a state over its shorter context, in bits over all of its occurrences.
@@ -246,8 +246,7 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, "language_model")
 
     def staged(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return written(df, f"{folder}/{name}")
 
     n_texts = training.count()
     ends = spark.createDataFrame([(END, n_texts)] if n_texts else [], "word binary, n long")
@@ -258,11 +257,13 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     keyed = with_computed(vocabulary, "word", "key long", lambda: lambda found: [[word_key(w) for w in found]])
     alphabet = keyed.select("key", "n").union(spark.createDataFrame([(START_KEY, n_texts)] if n_texts else [], "key long, n long"))
     levels = [staged(alphabet.withColumn("p", F.log10((F.col("n") + 0.5) / whole)), "alphabet")]
+    discard(spark, f"{folder}/vocabulary")
     repeated = np.zeros(1, np.uint8)
     for length in range(1, LONGEST + 1):
         counted = staged(gram_counts(training, length, sc.broadcast(repeated)), f"grams_{length}")
         levels.append(staged(states(counted, levels[-1]), f"states_{length}"))
         repeated = key_filter(counted.select("key")) | repeated
+        discard(spark, f"{folder}/grams_{length}")
 
     def with_later(rows: DataFrame, longer: DataFrame) -> DataFrame:
         return rows.join(shares(longer).withColumnRenamed("back", "later"), "key", "left")
@@ -273,6 +274,8 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
         steps = steps.union(rows.select("key", "n", (F.col("step") + F.coalesce("later", F.lit(0.0))).alias("amount")))
     steps = staged(steps, "steps")
     single = staged(with_later(levels[0], levels[1]).select("key", "n", F.coalesce("later", F.lit(0.0)).alias("amount")), "words")
+    for done in ("alphabet", *(f"states_{length}" for length in range(1, LONGEST + 1))):
+        discard(spark, f"{folder}/{done}")
     start = single.where(F.col("key") == START_KEY).first()
     single = single.where(F.col("key") != START_KEY)
 
@@ -287,13 +290,11 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = staged(scored.drop("text"), "scored")
 
     table = steps.select("key", F.lit(None).cast("long").alias("n"), "amount").union(single)
-    others = scored.select("__row", F.explode("__keys").alias("key")).join(table, "key", "left").groupBy("__row")
-    others = others.agg(
-        F.sum(F.when(F.col("key") < 0, F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("more"),
-        F.count("n").alias("seen"),
-        F.sum("amount").alias("gain"),
-    )
-    base = F.col("__base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
+    found = staged(scored.select("__row", F.explode("__keys").alias("key")).join(table, "key").select("__row", "n", "amount"), "found")
+    # Words outside the frequent ones count as never seen, until the table tells more.
+    unseen = float(np.log10(0.5))
+    others = found.groupBy("__row").agg(F.sum(F.log10(F.col("n") + 0.5) - unseen).alias("more"), F.count("n").alias("seen"), F.sum("amount").alias("gain"))
+    base = F.col("__base") + (F.col("n_tokens") - F.col("__known")) * unseen + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
     return scored.join(others, "__row", "left").select(
         *kept,
         "n_tokens",
