@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrow import slices, with_computed
 from blotter.llm.key_filter import key_filter, possible
-from blotter.session import discard, new_run_dir
+from blotter.session import discard, new_run_dir, written
 from blotter.sources.files import read_table
 
 LENGTH, GRAM = 100, 56
@@ -157,8 +157,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = new_run_dir(spark, "repeats")
 
     def staged(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return written(df, f"{folder}/{name}", compression="zstd")
 
     # Only rows that share an id need a digest to tell their texts apart; it would weigh on every row that is shuffled.
     repeated = documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("__id"), F.lit(True).alias("__repeated"))
