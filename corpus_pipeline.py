@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import mixing, near_duplicates, pieces, repeats, toxicity
-from blotter.session import new_run_dir
+from blotter.session import new_run_dir, written
 from blotter.sources.files import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
