@@ -1,12 +1,14 @@
 """Exact top-k search by inner product.
 
-Rows are packed into blocks, each one matrix. Every query block meets every data block in one tile:
-a matrix product, from which only the best ``k`` of each query leave the task. Spark then merges
-these short lists, first within each partition and then for each query.
+Rows are packed into blocks, each one matrix. Data blocks and query blocks are dealt into groups, and
+every pair of groups meets in one place, so neither side is ever held whole. There each query block
+meets each data block in a matrix product, and only the best ``k`` of each query leave the task.
+Spark then merges these short lists for each query.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,8 @@ from blotter.session import new_run_dir
 from blotter.sources.files import read_table
 
 BLOCK_ROWS = 4096
+# Blocks of either side that meet in one place, on average; more make more groups.
+GROUP_BLOCKS = 16
 # Scores below this size take part in exact integer keys together with a row's place in its block.
 SCORE_BOUND = 2**50
 # Vectors with a component of this size or more go to blocks of their own, so that others keep to the fast way.
@@ -26,7 +30,7 @@ MOST = 2**63 - 1
 
 
 def blocks(vectors: DataFrame, scale: float) -> DataFrame:
-    """(ids, matrix): up to ``BLOCK_ROWS`` vectors each, as floor(scale * x), sorted by id.
+    """(ids, matrix, width): up to ``BLOCK_ROWS`` vectors each, as floor(scale * x), sorted by id.
 
     ``vectors`` has ``id`` and ``vector``. Vectors that are null, empty or hold a null or non-finite
     component are left out.
@@ -35,9 +39,9 @@ def blocks(vectors: DataFrame, scale: float) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, list] = {}
 
-        def block(rows: list) -> pa.RecordBatch:
+        def block(rows: list, large: bool) -> pa.RecordBatch:
             rows.sort(key=lambda r: r[0])
-            ids, matrix = np.array([r[0] for r in rows], "<i8"), np.array([r[1] for r in rows], "<f8")
+            ids, matrix = np.array([r[0] for r in rows], "<i8"), np.array([r[1] for r in rows], "<f8" if large else "<f4")
             return pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "matrix": [matrix.tobytes()], "width": [matrix.shape[1]]})
 
         for batch in batches:
@@ -51,13 +55,21 @@ def blocks(vectors: DataFrame, scale: float) -> DataFrame:
                     rows = held.setdefault(kind, [])
                     rows.append((i, x))
                     if len(rows) == BLOCK_ROWS:
-                        yield block(held.pop(kind))
-        for rows in held.values():
-            yield block(rows)
+                        yield block(held.pop(kind), kind[1])
+        for kind, rows in held.items():
+            yield block(rows, kind[1])
 
     return vectors.select("id", "vector").mapInArrow(pack, "ids binary, matrix binary, width long")
 
 
+def unpacked(packed: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, matrix) of each block; those without large components are stored in half the space."""
+    for ids, matrix in zip(packed["ids"], packed["matrix"]):
+        ids, matrix = np.frombuffer(ids.as_buffer(), "<i8"), matrix.as_buffer()
+        width = packed["width"][0].as_py()
+        yield ids, np.frombuffer(matrix, f"<f{matrix.size // (len(ids) * width)}").reshape(-1, width).astype("f8")
+
+
 def tile_best(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple:
     """(query, id, score) of each query's ``k`` best rows of a block; ties go to the smaller id."""
     if np.abs(matrix).max() * np.abs(queries).max() * matrix.shape[1] >= SCORE_BOUND:
@@ -87,6 +99,20 @@ def large_best(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queri
     return tuple(np.array([f[c] for f in found], "i8") for c in range(3))
 
 
+def best_of_each(found: list[tuple], k: int) -> tuple:
+    """The ``k`` best (query, id, score) of each query in several results; an id counts once, with its highest score."""
+    query, ids, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((-score, ids, query))
+    query, ids, score = query[order], ids[order], score[order]
+    once = np.ones(len(query), bool)
+    once[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])
+    query, ids, score = query[once], ids[once], score[once]
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[kept], score[kept]
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` rows of highest inner product for each query, ties to the smaller id.
 
@@ -98,21 +124,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> DataF
     folder = new_run_dir(vectors.sparkSession, "top_k")
     for name, df in (("rows", vectors), ("queries", queries)):
         blocks(df, scale).write.parquet(f"{folder}/{name}")
-    read = vectors.sparkSession.read.parquet
-    # Each data block goes to one of as many groups as there are shuffle partitions, and the query blocks to all of them.
-    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = read(f"{folder}/queries").select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), "width", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-    tiles = read(f"{folder}/rows").withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).join(asked, ["width", "group"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, matrix, width, query_ids, wanted = (batch.column(c)[row].as_py() for c in ("ids", "matrix", "width", "query_ids", "queries"))
-                best = tile_best(np.frombuffer(ids, "<i8"), np.frombuffer(matrix, "<f8").reshape(-1, width),
-                                 np.frombuffer(query_ids, "<i8"), np.frombuffer(wanted, "<f8").reshape(-1, width), k)
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in best], names=["query_id", "id", "score"])
-
-    found = tiles.mapInArrow(compare, "query_id long, id long, score long")
+    rows, asked = (vectors.sparkSession.read.parquet(f"{folder}/{name}") for name in ("rows", "queries"))
+    # As many pairs of groups as there are shuffle partitions. Queries are fewer than rows as a rule, so they are copied more often.
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    query_groups = max(round(math.sqrt(partitions / 12)), math.ceil(asked.count() / GROUP_BLOCKS), 1)
+    row_groups = max(partitions // query_groups, math.ceil(rows.count() / GROUP_BLOCKS), 1)
+
+    def dealt(packed: DataFrame, own: str, groups: int, other: str, copies: int) -> DataFrame:
+        packed = packed.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
+        return packed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("width", "row_group", "query_group")
+
+    def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, "i8"),) * 3]
+        if len(rows):
+            for query_ids, wanted in unpacked(asked):
+                found.append(best_of_each([tile_best(ids, matrix, query_ids, wanted, k) for ids, matrix in unpacked(rows)], k))
+        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
+
+    rows = dealt(rows, "row_group", row_groups, "query_group", query_groups)
+    found = rows.cogroup(dealt(asked, "query_group", query_groups, "row_group", row_groups)).applyInArrow(compare, "query_id long, id long, score long")
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -1,5 +1,6 @@
 import numpy as np
 
+from blotter.llm import topk
 from blotter.llm.topk import top_k
 
 
@@ -32,3 +33,13 @@ def test_components_of_any_size(spark):
     for i in exact:
         want = sorted((-held(sum(a * b for a, b in zip(exact[i], exact[j]))), j) for j in exact if j != i)[:3]
         assert sorted(got[i]) == [(k, j, -s) for k, (s, j) in enumerate(want, 1)]
+
+
+def test_groups_of_blocks_meet_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP_BLOCKS", 2)
+    x = np.random.default_rng(2).integers(-9, 9, (400, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x.astype(float))], "id long, vector array<double>").repartition(20)
+    found = top_k(df, df.where("id % 20 = 0"), 5, 1.0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {(i, j, int(x[i] @ x[j])) for i in range(0, 400, 20) for j in sorted((j for j in range(400) if j != i), key=lambda j: (-(x[i] @ x[j]), j))[:5]}
+    assert {(r.query_id, r.id, r.score) for r in found.collect()} == want
