@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from blotter.operators.graph import EntitySet, build_entity_set
+from blotter.operators.graph import EntitySet, build_entity_set, short_ids, text_ids
 from blotter.operators.sync import SnapshotStore
 from blotter.plans.streams import dispatch_graph_stream
 from blotter.session import new_run_dir
@@ -78,3 +78,14 @@ def test_graph_stream_that_stops_midway_ends_like_the_whole_tables(spark, odd_di
     assert 0 < part < len(whole)
     assert whole == expected_calls(spark, odd_dir)
     assert sorted(map(tuple, dispatch_graph_stream(spark, str(tmp_path), 1, root).select(*columns).collect())) == whole
+
+
+def test_ids_keep_their_text_in_half_the_space(spark):
+    hashed = "0123456789abcdef" * 4
+    ids = [hashed, hashed.upper(), "k" * 64, "k", "", "é" * 16, "a" * 32, None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "entity_id string, n int")
+    short = short_ids(rows)
+    assert [len(r.entity_id) for r in short.where("n = 0").collect()] == [32] and short.distinct().count() == len(ids)
+    assert [r.entity_id for r in text_ids(short).orderBy("n").collect()] == ids
+    plan = load(spark, [("a", "1"), ("a", "2")])._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in plan
