@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.graph import merge_edges, merge_entities, write_all
+from blotter.operators.graph import merge_edges, merge_entities, short_ids, text_ids, write_all
 
 EDGE_FIXED = ("src_set", "src_id", "dst_set", "dst_id")
 MANIFEST_SCHEMA = "set_name string, kind string, schema string, buckets map<string, string>, version long, batch_id long"
@@ -34,6 +34,11 @@ def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*ids), F.lit(buckets)))
 
 
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``with_bucket`` with each bucket in one task."""
+    return text_ids(short_ids(rows).repartition("bucket"))
+
+
 def merger(kind: str, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: merge_entities(rows, keys) if kind == "entity" else merge_edges(rows, keys)
 
@@ -102,7 +107,7 @@ class SnapshotStore:
         loads = {name: with_bucket(load, keys, self.buckets) for name, (_, load, keys) in sets.items()}
         merging = [name for name in sets if name in known and mode.get(name, "merge") == "merge"]
         # Loads that become a set as they are go to its buckets at once; others wait until it is known which buckets they touch.
-        write_all([(loads[n].repartition("bucket"), f"{self.root}/{folder}/{n}") for n in sets if n not in merging], by=("bucket",))
+        write_all([(in_buckets(loads[n]), f"{self.root}/{folder}/{n}") for n in sets if n not in merging], by=("bucket",))
         write_all([(loads[n], f"{self.root}/{folder}/_loads/{n}") for n in merging])
 
         targets, rows = [], dict(known)
@@ -115,7 +120,7 @@ class SnapshotStore:
                 both = self._read(known[name], touched).unionByName(load.drop("bucket"), allowMissingColumns=True)
                 new = with_bucket(merge.get(name, merger(kind, keys))(both), keys, self.buckets)
                 if touched:
-                    targets.append((new.repartition("bucket"), f"{self.root}/{folder}/{name}"))
+                    targets.append((in_buckets(new), f"{self.root}/{folder}/{name}"))
             paths = paths | {b: f"{folder}/{name}/bucket={b}" for b in touched}
             rows[name] = {"set_name": name, "kind": kind, "schema": new.drop("bucket").schema.json(), "buckets": paths, "batch_id": known.get(name, {}).get("batch_id")}
         write_all(targets, by=("bucket",))
