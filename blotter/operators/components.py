@@ -7,7 +7,8 @@ Priorities come from a hash of node and round, so results don't depend on the or
 edges left are few enough for a single task, that task joins them.
 
 Every round is written and read back. Neighbours' minima combine before they are shuffled. Lookups are
-salted: a hub with many edges, or a large group's shared node, is spread over several tasks.
+salted: a hub with many edges, or a large group's shared node, is spread over several tasks. Their copied
+rows are merged after a shuffle, never broadcast: the planner judges them by their size before copying.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
     names = names.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
     spread = names.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    joined = salted.withColumnRenamed(column, "__old").join(spread, ["__old", "__salt"], "left")
+    joined = salted.withColumnRenamed(column, "__old").join(spread.hint("merge"), ["__old", "__salt"], "left")
     return joined.select(*(F.coalesce("__new", "__old").alias(column) if c == column else F.col(c) for c in rows.columns))
 
 
@@ -93,9 +94,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, one_task: int = ONE
     Self loops and repeated edges are harmless; isolated nodes form groups of one.
     """
     labels = component_labels(edges, one_task)
-    alone = nodes.select("node").distinct().join(labels, "node", "left_anti").select("node", F.col("node").alias("group_id"), F.lit(1).cast("long").alias("size"))
+    alone = nodes.select("node").distinct().join(labels.hint("merge"), "node", "left_anti").select("node", F.col("node").alias("group_id"), F.lit(1).cast("long").alias("size"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     salt = F.pmod(F.xxhash64("node"), F.lit(SALTS))
     spread = sizes.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    linked = labels.withColumn("__salt", salt).join(spread, ["label", "__salt"]).select("node", F.col("label").alias("group_id"), "size")
+    linked = labels.withColumn("__salt", salt).join(spread.hint("merge"), ["label", "__salt"]).select("node", F.col("label").alias("group_id"), "size")
     return linked.union(alone)

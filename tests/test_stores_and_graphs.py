@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, renamed
 from blotter.operators.sync import SnapshotStore
 from blotter.plans import agency, cad, custody, matching, streams
 from blotter.plans.dispatch_graph import dispatch_mirror
@@ -78,3 +78,10 @@ def test_one_long_chain(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     got = connected_components(spark.range(1001).withColumnRenamed("id", "node"), edges).collect()
     assert Counter((r.group_id, r.size) for r in got) == {(0, 1000): 1000, (1000, 1): 1}
+
+
+def test_copied_names_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    new = renamed(rows, "dst", spark.createDataFrame([(3, 1)], "old long, new long"))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, new.collect())) == [(1, 2), (2, 1)]
