@@ -147,8 +147,8 @@ def master_person_index(spark: SparkSession, base: str) -> DataFrame:
     """One entry for each real person of the justice, county jail and health extracts, and the source people who belong to it.
 
     People who share a social security number, or name and birth date, are the same, and so are those
-    whom a chain of such links joins. Traits take part as nodes of their own, so one that many people
-    share costs an edge for each of them, not for each pair.
+    whom a chain of such links joins. Everyone with a trait is linked to the first person who has it, so
+    one that many people share costs an edge for each of them, not for each pair, and others cost none.
     """
     use_utc(spark)
     county = read_table(spark, base, "police_files").where("county_bookings is not null").select("county_bookings.*")
@@ -159,9 +159,11 @@ def master_person_index(spark: SparkSession, base: str) -> DataFrame:
         .union(source_people("health", read_table(spark, base, "health_visits"), "SubjectIdentification", None, *name, "yyyy-MM-dd"))
     )
     folder = new_run_dir(spark, "master_person_index")
-    node = F.concat_ws(":", "source", "source_id")  # '~' sorts traits behind all people
-    links = written(people.select("source", "source_id", node.alias("src"), F.explode_outer("traits").alias("dst")).distinct(), f"{folder}/links")
-    labels = component_labels(links.where("dst is not null"))
+    node = F.concat_ws(":", "source", "source_id")
+    links = written(people.select("source", "source_id", node.alias("src"), F.explode_outer("traits").alias("trait")).distinct(), f"{folder}/links")
+    held = links.where("trait is not null").select("src", "trait")
+    firsts = held.groupBy("trait").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("people")).where("people > 1").drop("people")
+    labels = component_labels(salted_join(held, firsts, "trait", "inner"))
     persons = links.select("source", "source_id", "src").distinct().join(labels.withColumnRenamed("node", "src"), "src", "left")
     persons = written(persons.select("source", "source_id", F.coalesce("label", "src").alias("master")), f"{folder}/persons")
     sizes = persons.groupBy("master").agg(F.count(F.lit(1)).alias("members"))

@@ -5,6 +5,8 @@ import os
 import re
 from collections import defaultdict
 
+from blotter.operators.components import component_labels
+from blotter.plans import people
 from blotter.plans.people import master_person_index
 
 
@@ -55,3 +57,16 @@ def test_equals_plain_python(spark, sf001, odd_dir):
         want = plain(spark, folder)
         assert sorted(map(tuple, master_person_index(spark, folder).collect())) == want
         assert max(r[-1] for r in want) > 1
+
+
+def test_only_shared_traits_link_people(spark, tmp_path, monkeypatch):
+    # Made-up people: three share a name and birth date, one of them a number with nobody.
+    row = "SubjectIdentification string, SocialSecurityNumber string, LastName string, FirstName string, BirthDate string"
+    spark.createDataFrame([("1", "123-45-6789", "Doe", "Ann", "1/2/1980"), ("2", None, "DOE", "ann", "1/2/1980"), ("3", None, "Roe", "Bo", "3/4/1990")], row).write.parquet(f"{tmp_path}/justice_records.parquet")
+    spark.createDataFrame([("9", None, "doe", "Ann", "1980-01-02")], row).write.parquet(f"{tmp_path}/health_visits.parquet")
+    spark.createDataFrame([], "county_bookings struct<insno_a: string, ssno: string, l_name: string, f_name: string, dt_ob: string>").write.parquet(f"{tmp_path}/police_files.parquet")
+    edges = []
+    monkeypatch.setattr(people, "component_labels", lambda e: edges.extend((r.src, r.dst) for r in e.select("src", "dst").collect()) or component_labels(e))
+    got = sorted(map(tuple, people.master_person_index(spark, str(tmp_path)).collect()))
+    assert got == [("health", "9", "health", "9", 3), ("justice", "1", "health", "9", 3), ("justice", "2", "health", "9", 3), ("justice", "3", "justice", "3", 1)]
+    assert {e for e in edges if e[0] != e[1]} == {("justice:1", "health:9"), ("justice:2", "health:9")}
