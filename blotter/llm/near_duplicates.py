@@ -97,6 +97,13 @@ def alike(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_DIFFERENT
 
 
+def looked_up(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table`` for their ``node``, looked up once for all of a node's rows."""
+    others = [c for c in rows.columns if c != "node"]
+    held = rows.groupBy("node").agg(F.collect_list(F.struct(*others)).alias("rows"))
+    return held.join(table, "node").select(*table.columns, F.inline("rows"))
+
+
 def full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """(node, shingles) for the nodes in ``wanted``."""
     wanted = wanted.distinct().join(nodes.select("node", "doc_id"), "node")
@@ -145,7 +152,7 @@ def crowd_edges(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         moved = np.flatnonzero(first != np.arange(len(nodes)))
         return pa.table({"src": pa.array([nodes[first[i]] for i in moved], pa.binary()), "dst": pa.array([nodes[i] for i in moved], pa.binary())})
 
-    return crowds.join(sets, "node").select("branch", "node", "shingles").groupBy("branch").applyInArrow(compare, "src binary, dst binary")
+    return looked_up(crowds, sets).select("branch", "node", "shingles").groupBy("branch").applyInArrow(compare, "src binary, dst binary")
 
 
 def _digests_and_sets(texts: list[str | None], size: int) -> list[list]:
@@ -202,8 +209,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         if last or many.isEmpty():
             break
         ways = ways_of(depth)
-        deeper = many.withColumn("path", F.explode(F.array(*(F.col("path") * ways + way for way in range(ways)))))
-        deeper = deeper.join(nodes.select("node", "tokens"), "node").withColumn("token", F.get("tokens", F.get(F.lit([p[-1] for p in paths]), "path")))
+        deeper = looked_up(many.select("node", "branch", "path", "bits", "label"), nodes.select("node", "tokens"))
+        deeper = deeper.withColumn("path", F.explode(F.array(*(F.col("path") * ways + way for way in range(ways))))).withColumn("token", F.get("tokens", F.get(F.lit([p[-1] for p in paths]), "path")))
         rows = staged(crowded(deeper.select(F.xxhash64("branch", "path", "token").alias("branch"), "path", "node", "bits", "label")), f"branches_{depth + 1}")
     more = confirmed(staged(rest.distinct(), "rest"), nodes, documents, shingle_words, percent)
     crowds = staged(crowds, "crowds")

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from blotter.llm.near_duplicates import near_duplicates
+from blotter.llm.near_duplicates import crowd_edges, near_duplicates
 
 
 def brute_force(rows, size, percent=80):
@@ -74,6 +74,24 @@ def test_pairs_in_a_crowd(spark):
     same(spark, [(i, " ".join(f"w{x}" for x in t)) for i, t in enumerate(texts)], 1)
 
 
+def test_sets_are_looked_up_once(spark):
+    # Ten branches hold the same four sets, of which two are alike.
+    shingles = [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [7, 8], [9]]
+    sets = spark.createDataFrame([(bytes([i]), s) for i, s in enumerate(shingles)], "node binary, shingles array<long>")
+    crowds = spark.createDataFrame([(branch, bytes([i])) for branch in range(10) for i in range(4)], "branch long, node binary")
+    edges = crowd_edges(crowds, sets, 80)
+    assert {(bytes(r.src), bytes(r.dst)) for r in edges.collect()} == {(b"\0", b"\1")}
+
+    def joined(plan):
+        """Rows that each join of a finished plan gave."""
+        name, children = plan.nodeName(), plan.children()
+        inner = [plan.executedPlan()] if name.startswith("Adaptive") else [plan.plan()] if "QueryStage" in name else []
+        found = [n for p in [*inner, *(children.apply(i) for i in range(children.size()))] for n in joined(p)]
+        return found + ([plan.metrics().apply("numOutputRows").value()] if "Join" in name else [])
+
+    assert joined(edges._jdf.queryExecution().executedPlan()) == [4]
+
+
 def test_documents(spark, sf01):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).collect()]
     same(spark, rows, 4)
