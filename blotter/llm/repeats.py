@@ -179,7 +179,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     shared = staged(spread(texts, "start last gram stretch", repeated_stretches), "shared")
     ranked = staged(not_first(shared, ["gram", "stretch"], staged), "ranked")
-    discard(spark, f"{folder}/shared")
+    for done in ("shared", "firsts_by_stretch"):
+        discard(spark, f"{folder}/{done}")
 
     several = ranked.where("not again").groupBy("gram").agg(F.count_distinct("stretch").alias("n")).where("n > 1").select("gram")
     open_ = ranked.where("not again").join(several, "gram").groupBy("id", "part").agg(F.collect_list(F.struct("start", "last")).alias("ranges"))
@@ -189,7 +190,10 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     end = (F.col("last") + length).alias("end")
     removed = ranked.where("again").select("id", "part", "start", end)
     removed = removed.union(strings.where("again").select("id", "part", "start", (F.col("start") + length).alias("end")))
-    removed = removed.groupBy("id", "part").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    removed = staged(removed.groupBy("id", "part").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "removed")
+    # The texts are shuffled next, which takes most room.
+    for done in ("ranked", "strings", "firsts_by_string"):
+        discard(spark, f"{folder}/{done}")
 
     kept = [c for c in documents.columns if c not in ("kept", "spans", "__repeated")]
     own = [key[0].alias("__id"), key[1].alias("__part")]

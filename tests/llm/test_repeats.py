@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 
+from blotter.llm import repeats
 from blotter.llm.repeats import without_repeats
 
 
@@ -58,5 +59,13 @@ def test_shared_and_missing_ids(spark):
     assert len(own) == 2 and sum(r[3] for r in own) == 1  # only the later of the two texts loses the passage
 
 
+def test_only_the_removed_ranges_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    passage = " ".join(map(str, range(100)))
+    found = without_repeats(spark.createDataFrame([(1, passage), (2, "a " + passage), (3, passage + " b")], "doc_id long, text string"))
+    assert os.listdir(tmp_path / "run") == ["removed"]
+    assert {r.doc_id: len(r.spans) for r in found.collect()} == {1: 0, 2: 1, 3: 1}
+
+
 def test_empty(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
