@@ -1,7 +1,9 @@
 """Tables written between the steps of a job."""
 
+import gc
 import glob
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -13,7 +15,13 @@ def test_written_keeps_rows_and_frees_shuffles(spark):
         local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
         return {f for folder in local for f in glob.glob(os.path.join(folder, "*", "shuffle_*"))}
 
-    before, setting = shuffles(), spark.conf.get(FREE_SHUFFLES)
+    # Shuffles of data frames that nothing holds any more are deleted at some garbage collection: here, not during the test.
+    before = None
+    while before != (before := shuffles()):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
+    setting = spark.conf.get(FREE_SHUFFLES)
     counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
     rows = written(counts, f"{new_run_dir(spark, 'session_test')}/counts", compression="zstd")
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, counts.collect()))
