@@ -14,7 +14,8 @@ from blotter.functions.text import clean
 from blotter.operators.graph import EntitySet, build_entity_set
 from blotter.operators.joins import attach_files, first_per_key, lookup_audit
 from blotter.operators.sync import SnapshotStore
-from blotter.sources.files import read_images, read_table
+from blotter.session import discard, new_run_dir, written
+from blotter.sources.files import read_files, read_images, read_table
 
 INDEX, BOOKINGS = "photo_index", "jail_bookings"
 
@@ -45,8 +46,7 @@ def relative_paths(files: DataFrame, folder: str) -> DataFrame:
 def attach_photo_files(index: DataFrame, folder: str) -> DataFrame:
     """Index rows with the bytes of the file each names (``content``), null when the file is missing."""
     spark = index.sparkSession
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select("path", "content"))
+    files = read_files(spark, folder, recursiveFileLookup="true")
     return attach_files(index, clean("ExtractFilePath"), relative_paths(files, folder))
 
 
@@ -61,7 +61,9 @@ def subject_photos(index: DataFrame, folder: str, store: SnapshotStore, by_name:
     Each image's first index row names its subject. Photo content is stored in
     its own set keyed by a content hash and linked to the subject, so subjects
     carry hashes, not bytes. Only subjects already in the store receive photos.
+    Files are read once: both sets are built from a table of the photos, deleted at the end.
     """
+    spark, run_dir = index.sparkSession, new_run_dir(index.sparkSession, "subject_photos")
     firsts = first_per_key(index, clean("Image_ID"), [F.col("Captured"), clean("Index_ID")],
                            {"subject": clean("Index_ID"), "ExtractFilePath": F.col("ExtractFilePath")}).drop("candidates")
     attached = attach_photo_files(firsts, folder).filter("content is not null and subject is not null")
@@ -70,12 +72,14 @@ def subject_photos(index: DataFrame, folder: str, store: SnapshotStore, by_name:
     hashed = attached.select("subject", F.sha2("content", 256).alias("photo_hash"), "content")
     subjects = store.current("subject")
     known = hashed.join(subjects.select(F.col("mni").alias("subject")).distinct(), "subject", "left_semi")
+    known = written(known, run_dir)
     photo = EntitySet("photo", key={"photo_hash": F.col("photo_hash")}, props={"content": F.col("content")})
     subject = EntitySet("subject", key={"mni": F.col("subject")}, props={"photo_hashes": F.col("photo_hash")})
     store.publish({
         "photo": ("entity", build_entity_set([(known, [photo])]), ["photo_hash"]),
         "subject": ("entity", build_entity_set([(known, [subject])]), ["mni"]),
     })
+    discard(spark, run_dir)
     return store.current("subject").select("mni", "photo_hashes")
 
 
