@@ -83,10 +83,10 @@ def word_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return ~(digests >> np.uint64(1)).view(np.int64), np.repeat(np.arange(len(texts)), np.diff(ends))
 
 
-def gram_keys(contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Keys of the grams of contexts, themselves words or grams, and the words after them."""
+def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Keys of grams, from the keys of all but their last word and of all but their first."""
     mixed = contexts.view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX[0] + last.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX[0] + suffixes.view(np.uint64)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX[1]
     return ((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(1)).view(np.int64)
 
@@ -107,7 +107,7 @@ def grams(found: np.ndarray, length: int, repeated: np.ndarray | None) -> np.nda
             at = at[live[at - 1]]
         contexts, suffixes = keys[at - 1], keys[at]
         keys = np.zeros(len(found), np.int64)
-        keys[at] = gram_keys(contexts, found[at])
+        keys[at] = gram_keys(contexts, suffixes)
     return np.stack([keys[at], contexts, suffixes])
 
 
@@ -124,7 +124,10 @@ def most_frequent(rows: DataFrame, most: int) -> DataFrame:
 
 
 def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
-    """(key, context, suffix, n) of grams that occur more than once, summed in each task first; ``repeated`` is a broadcast filter."""
+    """(key, context, suffix, n) of grams that occur more than once, summed in each task first; ``repeated`` is a broadcast filter.
+
+    Context and suffix make the key, so it is left out of the shuffle, in which most grams occur once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -134,7 +137,7 @@ def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
             rows = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
             held.clear()
             _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*(pa.array(r[first]) for r in rows), pa.array(n)], names=["key", "context", "suffix", "n"])
+            return pa.RecordBatch.from_arrays([*(pa.array(r[first]) for r in rows[1:]), pa.array(n)], names=["context", "suffix", "n"])
 
         for batch in slices(batches):
             held.append(grams(word_keys(batch.column(0).to_pylist())[0], length, repeated.value))
@@ -144,8 +147,14 @@ def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
                 size = 0
         yield flush()
 
-    counted = documents.select("text").mapInArrow(count, "key long, context long, suffix long, n long")
-    return counted.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).where("n > 1")
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = gram_keys(batch.column("context").to_numpy(), batch.column("suffix").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], names=["key", *batch.schema.names])
+
+    counted = documents.select("text").mapInArrow(count, "context long, suffix long, n long")
+    counted = counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where("n > 1")
+    return counted.mapInArrow(keyed, "key long, context long, suffix long, n long")
 
 
 def states(rows: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -214,18 +223,17 @@ class Scorer:
         gain = total(known, self.backs[place]) + self.start
         keys, owner = [found[rare]], [text[rare]]
         at = np.flatnonzero(inner)
-        contexts = found[at - 1]
+        level = found  # at each word, the key of the gram that ends there
         for _ in range(LONGEST):
-            made = gram_keys(contexts, found[at])
-            open_ = possible(self.bits, made)
-            made, at = made[open_], at[open_]
+            level = np.append(level[:1], gram_keys(level[:-1], level[1:]))
+            at = at[possible(self.bits, level[at])]
+            made = level[at]
             place_of = np.searchsorted(self.keys, made)
             hit = self.keys[place_of] == made
             gain += total(at[hit], self.amounts[place_of[hit]])
             keys.append(made[~hit])
             owner.append(text[at[~hit]])
-            goes_on = inner[at + 1]  # a gram that is no context of others has no longer ones in the table
-            contexts, at = made[goes_on], at[goes_on] + 1
+            at = at[inner[at + 1]] + 1  # a gram that is no context of others has no longer ones in the table
         keys, owner = np.concatenate(keys), np.concatenate(owner)
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
         split = np.split(keys[np.argsort(owner, kind="stable")], ends)
