@@ -9,13 +9,16 @@ The tree grows with the corpus and stays distributed: it is a table of grams (a
 each with the amount that it adds to a text's score, so a score is a sum of looked-up amounts. Words
 and grams are keyed by 63-bit digests, so every word takes part. The most frequent words and grams go
 to every task with a filter of fixed size that tells which other grams can be in the table; what is
-left is joined, so neither a hot gram nor a large tree strains one task.
+left is looked up in buckets of keys, whose number grows with the texts, so neither a hot gram nor a
+large tree strains one task. Texts are scored in a few parts, so that the disk holds the keys of one
+part only.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrow import slices, with_computed, words
+from blotter.llm.arrow import dealt, gathered, slices, with_computed, words
 from blotter.llm.key_filter import key_filter, possible
 from blotter.session import discard, new_run_dir, written
 from blotter.sources.files import read_table
@@ -32,10 +35,14 @@ from blotter.sources.files import read_table
 LEAST_GAIN = 10.0
 # What each follower's count gives to words that did not follow.
 DISCOUNT = 0.5
+# Log10 of what a word never seen counts as.
+UNSEEN = float(np.log10(0.5))
 # Words in the longest contexts.
 LONGEST = 2
 # Words and grams that every task holds, and entries that a task counts at a time.
 FREQUENT, HOT, HELD = 250_000, 300_000, 4_000_000
+# Words of text for each bucket of keys, and parts in which texts are scored.
+BUCKET, PARTS = 250_000, 4
 _MIX = np.random.default_rng(13).integers(1, 2**63, 2, dtype=np.uint64) | np.uint64(1)
 
 
@@ -123,7 +130,11 @@ def most_frequent(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.lit(False) if least is None else step >= least)
 
 
-def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
+def buckets_for(n_words: int) -> int:
+    return min(1 + n_words // BUCKET, 1 << 16)
+
+
+def gram_counts(documents: DataFrame, length: int, repeated, buckets: int) -> DataFrame:
     """(key, context, suffix, n) of grams that occur more than once, summed in each task first; ``repeated`` is a broadcast filter.
 
     Context and suffix make the key, so it is left out of the shuffle, in which most grams occur once.
@@ -134,10 +145,10 @@ def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
         size = 0
 
         def flush() -> pa.RecordBatch:
-            rows = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
+            keys, contexts, suffixes = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
             held.clear()
-            _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*(pa.array(r[first]) for r in rows[1:]), pa.array(n)], names=["context", "suffix", "n"])
+            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+            return dealt(keys, {"context": contexts[first], "suffix": suffixes[first], "n": n}, buckets)
 
         for batch in slices(batches):
             held.append(grams(word_keys(batch.column(0).to_pylist())[0], length, repeated.value))
@@ -147,14 +158,19 @@ def gram_counts(documents: DataFrame, length: int, repeated) -> DataFrame:
                 size = 0
         yield flush()
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = gram_keys(batch.column("context").to_numpy(), batch.column("suffix").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], names=["key", *batch.schema.names])
+    def total(bucket: pa.Table) -> pa.Table:
+        contexts, suffixes, n = (gathered(bucket, c) for c in ("context", "suffix", "n"))
+        keys = gram_keys(contexts, suffixes)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(n[order], first)
+        twice = n > 1
+        first = first[twice]
+        return pa.table({"key": keys[first], "context": contexts[order[first]], "suffix": suffixes[order[first]], "n": n[twice]})
 
-    counted = documents.select("text").mapInArrow(count, "context long, suffix long, n long")
-    counted = counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where("n > 1")
-    return counted.mapInArrow(keyed, "key long, context long, suffix long, n long")
+    counted = documents.select("text").mapInArrow(count, "bucket long, context binary, suffix binary, n binary")
+    return counted.groupBy("bucket").applyInArrow(total, "key long, context long, suffix long, n long")
 
 
 def states(rows: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -240,6 +256,103 @@ class Scorer:
         return [np.bincount(text, minlength=len(texts)) - 1, total(known, self.logs[place]), total(known), gain, split]
 
 
+def in_buckets(table: DataFrame, buckets: int) -> DataFrame:
+    """Rows (key, n, amount) dealt into buckets by key."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held)
+            held.clear()
+            columns = {c: rows[c].to_numpy() for c in ("key", "n", "amount")}
+            return dealt(columns["key"], columns, buckets)
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size > HELD:
+                yield flush()
+                size = 0
+        if held:
+            yield flush()
+
+    return table.mapInArrow(deal, "bucket long, key binary, n binary, amount binary")
+
+
+def looked_up(asked: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
+    """(__row, more, seen, gain): what the ``__keys`` of each ``__row`` add up to in a table dealt ``in_buckets``.
+
+    ``seen`` counts the words among them (those with an ``n``), and ``more`` is what these add to the
+    base score of words never seen.
+    """
+    sums = ("more", "seen", "gain")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            keys, rows = np.concatenate([np.zeros((2, 0), np.int64), *held], axis=1)
+            held.clear()
+            return dealt(keys, {"key": keys, "row": rows}, buckets)
+
+        for batch in slices(batches):
+            keys = batch.column("__keys")
+            rows = np.repeat(batch.column("__row").to_numpy(), keys.value_lengths().to_numpy())
+            held.append(np.stack([keys.flatten().to_numpy(), rows]))
+            size += len(rows)
+            if size > HELD:
+                yield flush()
+                size = 0
+        yield flush()
+
+    def find(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, n, amounts = Scorer.ordered([gathered(known, "key"), gathered(known, "n"), gathered(known, "amount", np.float64)])
+        wanted, rows = gathered(asked, "key"), gathered(asked, "row")
+        place = np.searchsorted(keys, wanted)
+        hit = keys[place] == wanted
+        place = place[hit]
+        return pa.table({"row": [rows[hit].tobytes()], "n": [n[place].tobytes()], "amount": [amounts[place].tobytes()]})
+
+    def summed(rows: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        rows, at = np.unique(rows, return_inverse=True)
+        return rows, {c: np.bincount(at, values, len(rows)) for c, values in zip(sums, columns)}
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over many buckets of keys at a time, so that the rows sent on don't grow with the square of the buckets."""
+        held: list[pa.RecordBatch] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            found = pa.Table.from_batches(held)
+            held.clear()
+            n = gathered(found, "n")
+            more = np.where(n > 0, np.log10(n + 0.5) - UNSEEN, 0.0)
+            rows, columns = summed(gathered(found, "row"), more, n > 0, gathered(found, "amount", np.float64))
+            return dealt(rows, {"row": rows} | columns, buckets)
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                held.append(batch.slice(i, 1))
+                size += len(batch.column("row")[i].as_buffer()) // 8
+                if size > HELD:
+                    yield flush()
+                    size = 0
+        if held:
+            yield flush()
+
+    def total(bucket: pa.Table) -> pa.Table:
+        rows, columns = summed(gathered(bucket, "row"), *(gathered(bucket, c, np.float64) for c in sums))
+        return pa.table({"__row": rows} | columns | {"seen": columns["seen"].astype(np.int64)})
+
+    asked = asked.select("__row", "__keys").mapInArrow(ask, "bucket long, key binary, row binary")
+    found = asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(find, "row binary, n binary, amount binary")
+    found = found.mapInArrow(answer, "bucket long, row binary, more binary, seen binary, gain binary")
+    return found.groupBy("bucket").applyInArrow(total, "__row long, more double, seen long, gain double")
+
+
 def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     """``documents`` with scores of ``text`` learnt from the texts of ``training``.
 
@@ -268,7 +381,7 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     discard(spark, f"{folder}/vocabulary")
     repeated = np.zeros(1, np.uint8)
     for length in range(1, LONGEST + 1):
-        counted = staged(gram_counts(training, length, sc.broadcast(repeated)), f"grams_{length}")
+        counted = staged(gram_counts(training, length, sc.broadcast(repeated), buckets_for(size.tokens)), f"grams_{length}")
         levels.append(staged(states(counted, levels[-1]), f"states_{length}"))
         repeated = key_filter(counted.select("key")) | repeated
         discard(spark, f"{folder}/grams_{length}")
@@ -293,24 +406,34 @@ def with_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [f"`{c}`" for c in documents.columns if c not in (*added, "text")]
-    scored = documents.select(*kept, "text", F.monotonically_increasing_id().alias("__row"))
-    scored = with_computed(scored, "text", "n_tokens long, __base double, __known long, __gain double, __keys array<long>", lambda: Scorer(*sent.value).of)
-    scored = staged(scored.drop("text"), "scored")
-
-    table = steps.select("key", F.lit(None).cast("long").alias("n"), "amount").union(single)
-    found = staged(scored.select("__row", F.explode("__keys").alias("key")).join(table, "key").select("__row", "n", "amount"), "found")
-    # Words outside the frequent ones count as never seen, until the table tells more.
-    unseen = float(np.log10(0.5))
-    others = found.groupBy("__row").agg(F.sum(F.log10(F.col("n") + 0.5) - unseen).alias("more"), F.count("n").alias("seen"), F.sum("amount").alias("gain"))
-    base = F.col("__base") + (F.col("n_tokens") - F.col("__known")) * unseen + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
-    return scored.join(others, "__row", "left").select(
-        *kept,
-        "n_tokens",
-        (F.col("__known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("__gain") + F.coalesce("gain", F.lit(0.0))).alias("score"),
-    )
+    # Texts have about one word in six bytes.
+    n_bytes = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = buckets_for(max(size.tokens, n_bytes // 6))
+    table = steps.select("key", F.lit(0).cast("long").alias("n"), "amount").union(single)
+    table = staged(in_buckets(table, buckets), "table")
+    for done in ("steps", "words"):
+        discard(spark, f"{folder}/{done}")
+
+    def scores(part: int) -> DataFrame:
+        rows = documents.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == part).select(*kept, "text", F.monotonically_increasing_id().alias("__row"))
+        rows = with_computed(rows, "text", "n_tokens long, __base double, __known long, __gain double, __keys array<long>", lambda: Scorer(*sent.value).of)
+        rows = staged(rows.drop("text"), f"scored_{part}")
+        others = staged(looked_up(rows, table, buckets), f"found_{part}")
+        # Words outside the frequent ones count as never seen, until the table tells more.
+        base = F.col("__base") + (F.col("n_tokens") - F.col("__known")) * UNSEEN + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
+        rows = rows.join(others, "__row", "left").select(
+            *kept,
+            "n_tokens",
+            (F.col("__known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
+            F.lit(size.tokens).cast("long").alias("train_tokens"),
+            base.alias("base_score"),
+            (base + F.col("__gain") + F.coalesce("gain", F.lit(0.0))).alias("score"),
+        )
+        rows = staged(rows, f"scores_{part}")
+        discard(spark, f"{folder}/scored_{part}")
+        return rows
+
+    return reduce(DataFrame.union, map(scores, range(PARTS)))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blotter.llm.language_model import DISCOUNT, LEAST_GAIN, document_scores, with_scores
+from blotter.llm.arrow import dealt, gathered
+from blotter.llm.language_model import DISCOUNT, LEAST_GAIN, document_scores, in_buckets, looked_up, with_scores
 
 
 def split(text):
@@ -68,6 +70,22 @@ def test_contexts_of_rare_words(spark, monkeypatch):
     assert [r.score for r in sorted(rows)] == pytest.approx(plain_scores(texts, texts))
 
 
+def test_keys_are_looked_up_in_buckets(spark):
+    """Keys pass the shuffles as few rows, and sums are right when every row has keys in many buckets."""
+    table = spark.range(2000).selectExpr("id key", "if(id % 2 = 0, id, 0) n", "id / 4 amount")
+    asked = spark.range(300).selectExpr("id __row", "transform(sequence(0, 99), i -> (id * 7 + i * 31) % 4000) __keys")
+    rows = {r["__row"]: r for r in looked_up(asked.coalesce(1), in_buckets(table, 500), 500).collect()}
+    for row, keys in asked.collect():
+        known = [k for k in keys if k < 2000]
+        worded = [k for k in known if k % 2 == 0 and k]
+        assert (rows[row].seen, rows[row].gain) == (len(worded), pytest.approx(sum(known) / 4))
+        assert rows[row].more == pytest.approx(sum(math.log10(k + 0.5) - math.log10(0.5) for k in worded))
+    keys = np.arange(-50_000, 50_000)
+    cut = dealt(keys, {"key": keys}, 500)
+    assert cut.num_rows == 500
+    assert sorted(gathered(pa.Table.from_batches([cut]), "key")) == keys.tolist()
+
+
 @pytest.mark.parametrize("hot", [300_000, 50])
 def test_documents(spark, sf01, monkeypatch, hot):
     """With few frequent grams at hand, the join gives the same."""
